@@ -244,3 +244,153 @@ def recommendations_for_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommendation_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return srv.recommendation_cards(enrich_recommendations(spark, base_dir))
+
+
+# ---------------------------------------------------------------- clustering
+
+
+def district_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators.clustering import district_features as features
+
+    return features(cleaned(spark, base_dir))
+
+
+def _stand_in(spark: SparkSession, base_dir: str):
+    from placecraft.operators import clustering as cl
+
+    places = cleaned(spark, base_dir)
+    return cl.district_features(places), cl.stand_in_assignment(places)
+
+
+def cluster_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators.clustering import cluster_labels as labels
+
+    features, assignment = _stand_in(spark, base_dir)
+    return labels(features, assignment)
+
+
+def clustering_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators.clustering import clustering_cost as cost
+
+    features, assignment = _stand_in(spark, base_dir)
+    return cost(features, assignment)
+
+
+def label_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators import clustering as cl
+
+    features, assignment = _stand_in(spark, base_dir)
+    return cl.label_districts(assignment, cl.cluster_labels(features, assignment))
+
+
+def cluster_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators.clustering import cluster_districts as clusters
+
+    return clusters(cleaned(spark, base_dir))
+
+
+# ---------------------------------------------------------------- generation
+
+
+def generate_users(spark: SparkSession, base_dir: str, n_users: int = 300, seed: int = 42) -> DataFrame:
+    from placecraft.operators.generation import generate_users as gen
+
+    return gen(cleaned(spark, base_dir), n_users, seed)
+
+
+def _given_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rt.preference_lists(users(spark, base_dir))
+
+
+def sample_interactions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    from placecraft.operators.generation import sample_interactions as sample
+
+    picks = sample(_given_users(spark, base_dir), cleaned(spark, base_dir), n, seed)
+    return picks.select(F.col("user_id").cast("long").alias("user_id"), "place_id", "weight")
+
+
+def generate_ratings(spark: SparkSession, base_dir: str, n_ratings: int = 5000, seed: int = 42) -> DataFrame:
+    from placecraft.operators.generation import generate_ratings as gen
+
+    return gen(_given_users(spark, base_dir), cleaned(spark, base_dir), n_ratings, seed)
+
+
+def prepare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.pipelines import prepare_datasets as prepare
+
+    return prepare(spark, listings(spark, base_dir), fresh_dir(spark, "prepared"))
+
+
+# ---------------------------------------------------------------- recommendation
+
+
+def train_als(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.operators import recommend as rc
+
+    return rc.factor_table(rc.train_als(valid(spark, base_dir)))
+
+
+def recommend_top_n(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    from placecraft.operators import recommend as rc
+
+    return rc.recommend_top_n(rc.train_als(valid(spark, base_dir)), n)
+
+
+def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.pipelines import recommend_places as recommend
+
+    return recommend(spark, ratings(spark, base_dir), cleaned(spark, base_dir), fresh_dir(spark, "recommendations"))
+
+
+# ---------------------------------------------------------------- catalogue changes
+
+
+def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.incremental import apply_changes_incrementally
+
+    return apply_changes_incrementally(
+        spark, listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"), fresh_dir(spark, "catalogue-state")
+    )
+
+
+def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    from placecraft.operators.changes import catalogue_as_of as as_of_op
+
+    return as_of_op(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"), as_of)
+
+
+# ---------------------------------------------------------------- streams and pipelines
+
+
+def ingest_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.streaming.ratings_stream import ingest_ratings
+
+    run = fresh_dir(spark, "ratings-ingest")
+    return ingest_ratings(
+        spark, base_dir, f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoints", file_glob="ratings.parquet"
+    )
+
+
+def daily_place_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.streaming.ratings_stream import daily_place_ratings
+
+    run = fresh_dir(spark, "daily-place-ratings")
+    return daily_place_ratings(spark, base_dir, f"{run}/out", f"{run}/checkpoint", file_glob="ratings.parquet")
+
+
+def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.pipelines import export_places_csv as export
+
+    return export(spark, cleaned(spark, base_dir), fresh_dir(spark, "places-csv"))
+
+
+def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.pipelines import analytics_report as report
+
+    return report(spark, cleaned(spark, base_dir), fresh_dir(spark, "analytics"))
+
+
+def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    from placecraft.plans.pipelines import run_all_stages as run_all
+
+    return run_all(spark, listings(spark, base_dir), fresh_dir(spark, "stages"))

@@ -60,3 +60,186 @@ def answer_lookups(spark: SparkSession, lookups: DataFrame, records_path: str, s
     """Answer lookups from written recommendation records; a missing artefact raises."""
     nested = read_records(spark, records_path, schema)
     return srv.recommendations_for_users(lookups, nested)
+
+
+PLACES_SCHEMA = T.StructType(
+    [
+        T.StructField("place_id", T.IntegerType()),
+        *[T.StructField(c, T.StringType()) for c in ["type", "name", "address", "grade", "district", "aga_division", "ps_mc_uc", "city"]],
+        T.StructField("tags", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def export_places_csv(spark: SparkSession, places: DataFrame, out: str) -> DataFrame:
+    """Write the places as headed CSV (one dialect) to ``out`` and read them back."""
+    from placecraft.sources.files import read_csv, write_csv
+
+    write_csv(places.select(*cat.PLACE_COLUMNS), out)
+    return read_csv(spark, out, PLACES_SCHEMA)
+
+
+def prepare_datasets(
+    spark: SparkSession,
+    listings: DataFrame,
+    out: str,
+    n_users: int = 300,
+    n_ratings: int = 5000,
+    seed: int = 42,
+) -> DataFrame:
+    """Clean the catalogue, generate users and ratings from it and write all three tables.
+
+    Writes ``places``, ``users`` and ``ratings`` under ``out`` (overwriting
+    earlier outputs) and returns one row of counts.  Rerunning with the same
+    parameters rewrites identical tables, whatever the partitioning.
+    """
+    from placecraft.operators.generation import generate_ratings, generate_users
+
+    counts = write_clean_places(listings, f"{out}/places")
+    places = spark.read.parquet(f"{out}/places")
+    users = generate_users(places, n_users, seed)
+    users.write.mode("overwrite").parquet(f"{out}/users")
+    written_users = spark.read.parquet(f"{out}/users").select(
+        "user_id", "home_district", F.col("preferred_types").alias("prefs")
+    )
+    generate_ratings(written_users, places, n_ratings, seed).write.mode("overwrite").parquet(f"{out}/ratings")
+    n_u = spark.read.parquet(f"{out}/users").count()
+    n_r = spark.read.parquet(f"{out}/ratings").count()
+    return spark.createDataFrame(
+        [(counts["raw_rows"], counts["clean_rows"], n_u, n_r)],
+        "raw_rows bigint, clean_rows bigint, users bigint, ratings bigint",
+    )
+
+
+def recommend_places(spark: SparkSession, ratings: DataFrame, places: DataFrame, out: str, n: int = 10) -> DataFrame:
+    """Train ALS on valid ratings, write each rater's top ``n`` with details as records, read back."""
+    from placecraft.operators import recommend as rc
+    from placecraft.operators.ratings import valid_ratings
+
+    valid = valid_ratings(ratings)
+    model = rc.train_als(valid)
+    nested = rc.nest_model_recommendations(rc.recommend_top_n(model, n), places)
+    entry = T.StructType(
+        [
+            T.StructField("place_id", T.LongType()),
+            *[T.StructField(c, T.StringType()) for c in ["name", "type", "city", "district"]],
+            T.StructField("tags", T.ArrayType(T.StringType())),
+            T.StructField("pred_rating", T.FloatType()),
+        ]
+    )
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("recs", T.ArrayType(entry))])
+    return write_and_read_records(spark, nested, out, schema)
+
+
+REPORT_SCHEMA = "section string, position int, label string, detail string, value double, extra double"
+
+
+def report_sections(spark: SparkSession, places: DataFrame) -> dict[str, DataFrame]:
+    """Every section of the catalogue report as its own table."""
+    from placecraft.operators import clustering as cl
+    from placecraft.operators import profiling as prof
+
+    features = cl.district_features(places)
+    _, assigned = cl.fit_district_clusters(features)
+    assignment = assigned.select("district", "prediction")
+    labels = cl.cluster_labels(features, assignment)
+    return {
+        "n_places": places.agg(F.count(F.lit(1)).alias("n_places")),
+        "type_distribution": prof.type_distribution(places),
+        "district_distribution": prof.district_distribution(places),
+        "grade_distribution": prof.grade_distribution(places),
+        "grade_by_type": prof.grade_by_type(places),
+        "tag_frequency": prof.tag_frequency(places),
+        "district_summary": prof.district_summary(places),
+        "cluster_labels": labels,
+        "clusters": cl.label_districts(assignment, labels),
+        "training_cost": cl.clustering_cost(features, assignment),
+    }
+
+
+def _as_report_rows(name: str, df: DataFrame) -> DataFrame:
+    pos = F.col("position").cast("int") if "position" in df.columns else F.lit(1)
+    shapes = {
+        "n_places": (F.lit(None), F.lit(None), F.col("n_places"), F.lit(None)),
+        "type_distribution": (F.col("type"), F.lit(None), F.col("places"), F.lit(None)),
+        "district_distribution": (F.col("district"), F.lit(None), F.col("places"), F.lit(None)),
+        "grade_distribution": (F.col("grade"), F.lit(None), F.col("places"), F.lit(None)),
+        "grade_by_type": (F.col("type"), F.col("grade"), F.col("places"), F.lit(None)),
+        "tag_frequency": (F.col("tag"), F.lit(None), F.col("places"), F.lit(None)),
+        "district_summary": (F.col("district"), F.col("dominant_type"), F.col("total"), F.col("grade_a_count")),
+        "cluster_labels": (F.col("cluster_label"), F.lit(None), F.col("prediction"), F.lit(None)),
+        "clusters": (F.col("district"), F.col("cluster_label"), F.col("prediction"), F.lit(None)),
+        "training_cost": (F.lit(None), F.lit(None), F.col("cost"), F.lit(None)),
+    }
+    label, detail, value, extra = shapes[name]
+    return df.select(
+        F.lit(name).alias("section"),
+        pos.alias("position"),
+        label.cast("string").alias("label"),
+        detail.cast("string").alias("detail"),
+        value.cast("double").alias("value"),
+        extra.cast("double").alias("extra"),
+    )
+
+
+def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFrame:
+    """Write every report section as its own table under ``out`` and return them in long form.
+
+    Sections stay separate tables (the district sections grow with the
+    catalogue), and the long form ``(section, position, label, detail,
+    value, extra)`` is one union of them, never one giant row.
+    """
+    sections = report_sections(spark, places)
+    for name, df in sections.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    long = None
+    for name in sections:
+        part = _as_report_rows(name, spark.read.parquet(f"{out}/{name}"))
+        long = part if long is None else long.unionByName(part)
+    return long
+
+
+STAGES = ["prepare", "analytics", "recommend"]
+
+
+def _stage_done(spark: SparkSession, out: str, stage: str) -> bool:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(f"{out}/_done/{stage}").count() > 0
+    except AnalysisException:
+        return False
+
+
+def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_after: str | None = None) -> DataFrame:
+    """Run preparation, analytics and recommendation in order, resuming after a stop.
+
+    Each stage writes its tables below ``out`` and then a completion marker;
+    a rerun skips every stage whose marker exists.  ``stop_after`` ends the
+    run after the named stage, as a crash would.  Returns one row per stage
+    with whether it ran in this call or was already done.
+    """
+    status = []
+    for stage in STAGES:
+        if _stage_done(spark, out, stage):
+            status.append((stage, "skipped"))
+        else:
+            if stage == "prepare":
+                prepare_datasets(spark, listings, f"{out}/prepare")
+            elif stage == "analytics":
+                analytics_report(spark, spark.read.parquet(f"{out}/prepare/places"), f"{out}/analytics")
+            else:
+                recommend_places(
+                    spark,
+                    spark.read.parquet(f"{out}/prepare/ratings").select(
+                        "user_id", F.col("place_id").cast("long").alias("place_id"), "rating",
+                        F.lit(None).cast("timestamp").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"),
+                    ),
+                    spark.read.parquet(f"{out}/prepare/places"),
+                    f"{out}/recommend",
+                )
+            spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(f"{out}/_done/{stage}")
+            status.append((stage, "ran"))
+        if stop_after == stage:
+            break
+    return spark.createDataFrame(status, "stage string, status string")
