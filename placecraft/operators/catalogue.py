@@ -109,3 +109,94 @@ def distinct_domains(places: DataFrame) -> DataFrame:
 def place_tag_rows(places: DataFrame) -> DataFrame:
     """One row per place and non-empty tag."""
     return places.select("place_id", F.explode("tags").alias("tag")).where(F.length("tag") > 0)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+# It states the same results in plain SQL and serves as an independent check.
+
+# Unicode whitespace as an RE2 character class (RE2's \s is ASCII-only).
+_SQL_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def city_sql(address: str) -> str:
+    """SQL expression for the city of an (already space-trimmed) address."""
+    parts = f"list_filter(list_transform(string_split({address}, ','), lambda p: {_sql_strip('p')}), lambda p: p <> '')"
+    bare = _sql_strip(f"regexp_replace(({parts})[-1], '{_SQL_WS}*\\p{{Nd}}+{_SQL_WS}*$', '')")
+    title = (
+        f"array_to_string(list_transform(regexp_extract_all({bare}, '\\p{{L}}+|\\P{{L}}+'), "
+        "lambda t: CASE WHEN regexp_matches(t, '^\\p{L}') THEN upper(substring(t, 1, 1)) || lower(substring(t, 2)) ELSE t END), '')"
+    )
+    return f"(CASE WHEN coalesce({bare}, '') = '' THEN 'Unknown' ELSE {title} END)"
+
+
+def tags_sql(name: str, place_type: str) -> str:
+    """SQL expression for the sorted distinct tags of a (name, type) pair."""
+    from placecraft.functions.text import TAG_RULES
+
+    text = f"(lower(coalesce({name}, '')) || ' ' || lower(coalesce({place_type}, '')))"
+    rules = [
+        f"CASE WHEN regexp_matches({text}, '(^|[^\\p{{L}}\\p{{N}}_])({'|'.join(words)})($|[^\\p{{L}}\\p{{N}}_])') THEN '{tag}' END"
+        for tag, words in TAG_RULES
+    ]
+    slug = (
+        f"CASE WHEN {place_type} IS NULL OR {place_type} = '' THEN 'unknown' "
+        f"ELSE replace(replace({_sql_strip(f'lower({place_type})')}, ' ', '-'), '&', 'and') END"
+    )
+    return f"list_sort(list_distinct(list_filter([{', '.join(rules)}, {slug}], lambda x: x IS NOT NULL)))"
+
+
+NORMALIZED_LISTINGS_SQL = """
+SELECT row_no, trim(type, ' ') AS type, trim(name, ' ') AS name, trim(address, ' ') AS address,
+       coalesce(grade, 'Unrated') AS grade, coalesce(trim(district, ' '), 'Unknown') AS district,
+       aga_division, ps_mc_uc
+FROM listings
+"""
+
+# Common table expressions ending in `places`, the cleaned catalogue.
+CLEAN_PLACES_CTES = f"""
+norm AS ({NORMALIZED_LISTINGS_SQL}),
+keys AS (SELECT min(row_no) AS row_no, count(*) AS copies FROM norm GROUP BY name, address),
+survivors AS (SELECT n.*, k.copies FROM norm n JOIN keys k ON n.row_no = k.row_no),
+enriched AS (SELECT *, {city_sql('address')} AS city, {tags_sql('name', 'type')} AS tags FROM survivors),
+places AS (
+  SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS FIRST, address ASC NULLS FIRST) AS INTEGER) AS place_id,
+         type, name, address, grade, district, aga_division, ps_mc_uc, city, tags
+  FROM enriched)
+"""
+
+CLEAN_PLACES_SQL = "WITH " + CLEAN_PLACES_CTES + " SELECT * FROM places"
+
+DERIVED_CITIES_SQL = "SELECT row_no, " + city_sql("trim(address, ' ')") + " AS city FROM listings"
+
+DERIVED_TAGS_SQL = "SELECT row_no, " + tags_sql("trim(name, ' ')", "trim(type, ' ')") + " AS tags FROM listings"
+
+LISTING_SURVIVORS_SQL = f"WITH norm AS ({NORMALIZED_LISTINGS_SQL}) SELECT min(row_no) AS row_no, count(*) AS copies FROM norm GROUP BY name, address"
+
+PLACE_ID_BY_ROW_SQL = f"""
+WITH norm AS ({NORMALIZED_LISTINGS_SQL}),
+k AS (SELECT name, address, min(row_no) AS row_no FROM norm GROUP BY name, address)
+SELECT row_no, CAST(row_number() OVER (ORDER BY name ASC NULLS FIRST, address ASC NULLS FIRST) AS INTEGER) AS place_id FROM k
+"""
+
+LISTING_COUNTS_SQL = f"""
+WITH norm AS ({NORMALIZED_LISTINGS_SQL})
+SELECT (SELECT count(*) FROM listings) AS raw_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT name, address FROM norm)) AS clean_rows
+"""
+
+DISTINCT_DOMAINS_SQL = "WITH " + CLEAN_PLACES_CTES + """
+SELECT 'district' AS domain, CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value
+FROM (SELECT DISTINCT district AS value FROM places WHERE district IS NOT NULL)
+UNION ALL
+SELECT 'type', CAST(row_number() OVER (ORDER BY value) AS INTEGER), value
+FROM (SELECT DISTINCT type AS value FROM places WHERE type IS NOT NULL)
+"""
+
+PLACE_TAG_ROWS_SQL = "WITH " + CLEAN_PLACES_CTES + """
+SELECT place_id, tag FROM (SELECT place_id, unnest(tags) AS tag FROM places) WHERE length(tag) > 0
+"""

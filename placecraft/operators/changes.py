@@ -83,3 +83,40 @@ def catalogue_as_of(listings: DataFrame, changes: DataFrame, as_of) -> DataFrame
     """The cleaned catalogue as it stood at ``as_of``: only changes made up to then count."""
     upto = changes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
     return apply_listing_changes(listings, upto)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the merged catalogue.
+
+from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
+from placecraft.operators.catalogue import city_sql as _city_sql
+from placecraft.operators.catalogue import tags_sql as _tags_sql
+
+
+def _merged_catalogue_sql(change_filter: str) -> str:
+    return "WITH " + _PLACES + f""",
+ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS copy FROM listing_changes) WHERE copy = 1),
+chn AS (
+  SELECT change_id, changed_at, op, trim(type, ' ') AS type, trim(name, ' ') AS name, trim(address, ' ') AS address,
+         coalesce(grade, 'Unrated') AS grade, coalesce(trim(district, ' '), 'Unknown') AS district, aga_division, ps_mc_uc
+  FROM ch WHERE {change_filter}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name, address ORDER BY changed_at DESC, change_id DESC) AS rn FROM chn)
+  WHERE rn = 1),
+kept AS (
+  SELECT e.type, e.name, e.address, e.grade, e.district, e.aga_division, e.ps_mc_uc, e.city, e.tags FROM enriched e
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.name IS NOT DISTINCT FROM e.name AND l.address IS NOT DISTINCT FROM e.address)),
+ups AS (
+  SELECT type, name, address, grade, district, aga_division, ps_mc_uc, {_city_sql('address')} AS city,
+         {_tags_sql('name', 'type')} AS tags
+  FROM latest WHERE op <> 'delete'),
+merged AS (SELECT * FROM kept UNION ALL SELECT * FROM ups)
+SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS FIRST, address ASC NULLS FIRST) AS INTEGER) AS place_id,
+       type, name, address, grade, district, aga_division, ps_mc_uc, city, tags
+FROM merged
+"""
+
+
+MERGED_CATALOGUE_SQL = _merged_catalogue_sql("TRUE")
+
+CATALOGUE_AS_OF_MID_YEAR_SQL = _merged_catalogue_sql("changed_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'")

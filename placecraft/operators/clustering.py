@@ -104,3 +104,46 @@ def cluster_districts(places: DataFrame, k: int = 4, seed: int = 42) -> DataFram
     _, assigned = fit_district_clusters(features, k, seed)
     assignment = assigned.select("district", "prediction")
     return label_districts(assignment, cluster_labels(features, assignment))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the standardised matrix and the fixed assignment.
+
+from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
+
+_FEATURES_CTES = _PLACES + """,
+c AS (SELECT district, type, count(*) AS places FROM places GROUP BY district, type),
+grid AS (
+  SELECT ds.district, ts.type, coalesce(c.places, 0) AS places
+  FROM (SELECT DISTINCT district FROM places) ds CROSS JOIN (SELECT DISTINCT type FROM places) ts
+  LEFT JOIN c ON c.district = ds.district AND c.type IS NOT DISTINCT FROM ts.type),
+stats AS (SELECT type, avg(places) AS m, stddev_samp(places) AS sd FROM grid GROUP BY type),
+features AS (
+  SELECT g.district, g.type, g.places,
+         CASE WHEN s.sd IS NULL OR s.sd = 0 THEN 0.0 ELSE (g.places - s.m) / s.sd END AS scaled
+  FROM grid g JOIN stats s ON s.type IS NOT DISTINCT FROM g.type),
+assignment AS (
+  SELECT district, CAST((row_number() OVER (ORDER BY district) - 1) % 4 AS INTEGER) AS prediction
+  FROM (SELECT DISTINCT district FROM places)),
+labels AS (
+  SELECT prediction, coalesce(type, 'null') || '-heavy' AS cluster_label FROM (
+    SELECT prediction, type, row_number() OVER (PARTITION BY prediction ORDER BY total DESC, type ASC NULLS LAST) AS rn
+    FROM (SELECT a.prediction, f.type, sum(f.places) AS total FROM features f JOIN assignment a USING (district)
+          GROUP BY a.prediction, f.type))
+  WHERE rn = 1)
+"""
+
+DISTRICT_FEATURES_SQL = "WITH " + _FEATURES_CTES + " SELECT * FROM features"
+
+STAND_IN_CLUSTER_LABELS_SQL = "WITH " + _FEATURES_CTES + " SELECT * FROM labels"
+
+STAND_IN_LABELLED_DISTRICTS_SQL = "WITH " + _FEATURES_CTES + """
+SELECT a.district, a.prediction, l.cluster_label FROM assignment a JOIN labels l USING (prediction)
+"""
+
+STAND_IN_CLUSTERING_COST_SQL = "WITH " + _FEATURES_CTES + """,
+pts AS (SELECT f.*, a.prediction FROM features f JOIN assignment a USING (district)),
+means AS (SELECT prediction, type, avg(scaled) AS m FROM pts GROUP BY prediction, type)
+SELECT coalesce(sum((p.scaled - m.m) * (p.scaled - m.m)), 0.0) AS cost
+FROM pts p JOIN means m ON m.prediction = p.prediction AND m.type IS NOT DISTINCT FROM p.type
+"""

@@ -177,3 +177,86 @@ def chart_series(places: DataFrame) -> DataFrame:
         F.lit("districts").alias("chart"), "position", F.col("district").alias("label"), "places"
     )
     return types.unionByName(tags).unionByName(districts).withColumnRenamed("places", "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), built on the cleaned-catalogue CTEs.
+
+from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
+
+TYPE_DISTRIBUTION_SQL = "WITH " + _PLACES + """
+SELECT CAST(row_number() OVER (ORDER BY places DESC, type ASC NULLS LAST) AS INTEGER) AS position, type, places
+FROM (SELECT type, count(*) AS places FROM places GROUP BY type)
+"""
+
+GRADE_DISTRIBUTION_SQL = "WITH " + _PLACES + """
+SELECT CAST(row_number() OVER (ORDER BY places DESC, grade ASC NULLS LAST) AS INTEGER) AS position, grade, places
+FROM (SELECT grade, count(*) AS places FROM places GROUP BY grade)
+"""
+
+DISTRICT_DISTRIBUTION_SQL = "WITH " + _PLACES + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY places DESC, district ASC NULLS LAST) AS INTEGER) AS position, district, places
+  FROM (SELECT district, count(*) AS places FROM places GROUP BY district))
+WHERE position <= 15
+"""
+
+GRADE_BY_TYPE_SQL = "WITH " + _PLACES + """
+SELECT CAST(row_number() OVER (ORDER BY type ASC NULLS LAST, places DESC, grade ASC NULLS LAST) AS INTEGER) AS position,
+       type, grade, places
+FROM (SELECT type, grade, count(*) AS places FROM places GROUP BY type, grade)
+"""
+
+TAG_FREQUENCY_SQL = "WITH " + _PLACES + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY places DESC, tag ASC) AS INTEGER) AS position, tag, places
+  FROM (SELECT tag, count(*) AS places FROM (SELECT unnest(tags) AS tag FROM places) WHERE length(tag) > 0 GROUP BY tag))
+WHERE position <= 15
+"""
+
+DISTRICT_GRADE_COUNTS_SQL = "WITH " + _PLACES + """
+SELECT district, count(*) AS total, count(*) FILTER (WHERE grade = 'A') AS grade_a_count FROM places GROUP BY district
+"""
+
+DOMINANT_TYPE_SQL = "WITH " + _PLACES + """
+SELECT district, type AS dominant_type, places FROM (
+  SELECT district, type, places,
+         row_number() OVER (PARTITION BY district ORDER BY places DESC, type ASC NULLS LAST) AS rn
+  FROM (SELECT district, type, count(*) AS places FROM places GROUP BY district, type))
+WHERE rn = 1
+"""
+
+DISTRICT_SUMMARY_SQL = "WITH " + _PLACES + """,
+d AS (SELECT district, count(*) AS total, count(*) FILTER (WHERE grade = 'A') AS grade_a_count FROM places GROUP BY district),
+t AS (SELECT district, type, row_number() OVER (PARTITION BY district ORDER BY places DESC, type ASC NULLS LAST) AS rn
+      FROM (SELECT district, type, count(*) AS places FROM places GROUP BY district, type))
+SELECT CAST(row_number() OVER (ORDER BY d.total DESC, d.district ASC) AS INTEGER) AS position,
+       d.district, d.total, t.type AS dominant_type, d.grade_a_count
+FROM d LEFT JOIN t ON t.district = d.district AND t.rn = 1
+"""
+
+DISTRICT_PROFILE_SQL = "WITH " + _PLACES + """,
+c AS (SELECT district, type, count(*) AS places FROM places GROUP BY district, type)
+SELECT ds.district, ts.type, coalesce(c.places, 0) AS places
+FROM (SELECT DISTINCT district FROM places) ds
+CROSS JOIN (SELECT DISTINCT type FROM places) ts
+LEFT JOIN c ON c.district = ds.district AND c.type IS NOT DISTINCT FROM ts.type
+"""
+
+HEADLINE_KPIS_SQL = "WITH " + _PLACES + """,
+t AS (SELECT type, count(*) AS places FROM places GROUP BY type ORDER BY places DESC, type ASC NULLS LAST LIMIT 1)
+SELECT (SELECT count(*) FROM places) AS n_places, (SELECT count(DISTINCT district) FROM places) AS n_districts,
+       (SELECT type FROM t) AS top_type, (SELECT places FROM t) AS top_type_places
+"""
+
+CHART_SERIES_SQL = "WITH " + _PLACES + """,
+ty AS (SELECT row_number() OVER (ORDER BY places DESC, type ASC NULLS LAST) AS position, type AS label, places AS value
+       FROM (SELECT type, count(*) AS places FROM places GROUP BY type)),
+tg AS (SELECT row_number() OVER (ORDER BY places DESC, tag ASC) AS position, tag AS label, places AS value
+       FROM (SELECT tag, count(*) AS places FROM (SELECT unnest(tags) AS tag FROM places) WHERE length(tag) > 0 GROUP BY tag)),
+di AS (SELECT row_number() OVER (ORDER BY places DESC, district ASC) AS position, district AS label, places AS value
+       FROM (SELECT district, count(*) AS places FROM places GROUP BY district))
+SELECT 'types' AS chart, CAST(position AS INTEGER) AS position, label, value FROM ty WHERE position <= 6
+UNION ALL SELECT 'tags', CAST(position AS INTEGER), label, value FROM tg WHERE position <= 8
+UNION ALL SELECT 'districts', CAST(position AS INTEGER), label, value FROM di WHERE position <= 15
+"""

@@ -277,3 +277,115 @@ def rating_by_affinity(valid: DataFrame, users: DataFrame, places: DataFrame) ->
     return weighted.groupBy("weight").agg(
         F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
+
+_REASON_SQL = """CASE WHEN place_id IS NULL THEN 'missing_place' WHEN rating IS NULL THEN 'missing_rating'
+  WHEN isnan(rating) THEN 'not_a_number' WHEN rating < 1 OR rating > 5 THEN 'out_of_range'
+  WHEN rating * 2 <> floor(rating * 2) THEN 'off_grid' END"""
+
+# Distinct rows that pass every check.
+VALID_RATINGS_CTE = f"""valid AS (
+  SELECT DISTINCT user_id, place_id, rating, rated_at, received_at FROM ratings WHERE ({_REASON_SQL}) IS NULL)"""
+
+QUARANTINED_RATINGS_SQL = f"""
+SELECT * FROM (SELECT user_id, place_id, rating, rated_at, received_at, {_REASON_SQL} AS reason FROM ratings)
+WHERE reason IS NOT NULL
+"""
+
+RATING_EVENT_COPIES_SQL = """
+SELECT user_id, place_id, rating, rated_at, received_at, count(*) AS copies
+FROM ratings GROUP BY user_id, place_id, rating, rated_at, received_at
+"""
+
+USER_PREFERENCE_ROWS_SQL = """
+SELECT user_id, CAST(generate_subscripts(prefs, 1) AS INTEGER) AS position, unnest(prefs) AS type
+FROM (SELECT user_id, list_filter(string_split(preferred_types, '|'), lambda x: x <> '') AS prefs
+      FROM users WHERE preferred_types IS NOT NULL)
+"""
+
+PLACE_RATING_SUMMARY_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """
+SELECT s.place_id, p.name, p.type, p.district, s.ratings, s.raters, s.mean_rating
+FROM (SELECT place_id, count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating
+      FROM valid GROUP BY place_id) s
+LEFT JOIN places p ON p.place_id = s.place_id
+"""
+
+RATER_ACTIVITY_SQL = "WITH " + VALID_RATINGS_CTE + """
+SELECT user_id, count(*) AS ratings, count(DISTINCT place_id) AS places,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
+       user_id IN (SELECT user_id FROM users) AS known
+FROM valid GROUP BY user_id
+"""
+
+ORPHAN_RATINGS_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """
+SELECT * FROM (
+  SELECT v.*, CASE
+      WHEN v.user_id NOT IN (SELECT user_id FROM users) AND v.place_id NOT IN (SELECT place_id FROM places) THEN 'unknown_both'
+      WHEN v.user_id NOT IN (SELECT user_id FROM users) THEN 'unknown_user'
+      WHEN v.place_id NOT IN (SELECT place_id FROM places) THEN 'unknown_place' END AS reason
+  FROM valid v)
+WHERE reason IS NOT NULL
+"""
+
+LATE_RATING_REPORT_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 3600000000) AS late_rows,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(rated_at)) / 1000000))
+            FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 3600000000) AS BIGINT) AS max_lateness_seconds,
+       count(*) FILTER (WHERE rated_at > received_at) AS skewed_rows
+FROM ratings GROUP BY 1
+"""
+
+RATING_SESSIONS_SQL = "WITH " + VALID_RATINGS_CTE + """,
+r AS (SELECT user_id, place_id, rated_at,
+             CASE WHEN lag(rated_at) OVER w IS NULL OR rated_at - lag(rated_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS start
+      FROM valid WHERE rated_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY user_id ORDER BY rated_at, start DESC ROWS UNBOUNDED PRECEDING) AS sid FROM r)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS ratings,
+       count(DISTINCT place_id) AS places
+FROM s GROUP BY user_id, sid
+"""
+
+WEEKLY_RATING_WINDOWS_SQL = "WITH " + VALID_RATINGS_CTE + """
+SELECT place_id, window_start, count(*) AS ratings, avg(rating) AS mean_rating FROM (
+  SELECT place_id, rating, CAST(timezone('UTC', rated_at) AS DATE) - CAST(k AS INTEGER) AS window_start
+  FROM valid, range(0, 7) t(k) WHERE rated_at IS NOT NULL)
+GROUP BY place_id, window_start
+"""
+
+RECOMMENDED_USERS_SQL = "WITH " + VALID_RATINGS_CTE + """
+SELECT row_number() OVER (ORDER BY user_id) AS position, user_id FROM (SELECT DISTINCT user_id FROM valid)
+"""
+
+LOOKUP_OUTCOMES_SQL = "WITH " + VALID_RATINGS_CTE + """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS lookups,
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM valid)) AS found,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM valid)) AS not_found,
+       count(*) FILTER (WHERE user_id IS NULL) AS no_user
+FROM lookups GROUP BY 1
+"""
+
+_WEIGHTED_SQL = """
+SELECT v.*, CAST(1 + CASE WHEN list_contains(list_filter(string_split(u.preferred_types, '|'), lambda x: x <> ''), p.type) THEN 3 ELSE 0 END
+                 + CASE WHEN p.district = u.home_district THEN 2 ELSE 0 END
+                 + CASE WHEN p.grade = 'A' THEN 1 ELSE 0 END AS INTEGER) AS weight
+FROM {source} v JOIN users u ON u.user_id = v.user_id JOIN places p ON p.place_id = v.place_id
+"""
+
+AFFINITY_WEIGHTS_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """,
+pairs AS (SELECT DISTINCT user_id, place_id FROM valid)
+SELECT user_id, place_id, weight FROM (""" + _WEIGHTED_SQL.format(source="pairs") + ")"
+
+RATING_BY_AFFINITY_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """
+SELECT weight, count(*) AS ratings, avg(rating) AS mean_rating FROM (""" + _WEIGHTED_SQL.format(source="valid") + ") GROUP BY weight"
+
+
+POPULAR_PLACES_EXACT_SQL = "WITH " + VALID_RATINGS_CTE + """
+SELECT place_id, count(*) AS estimated_ratings FROM valid GROUP BY place_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
+"""

@@ -353,7 +353,7 @@ def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
     from placecraft.operators.changes import catalogue_as_of as as_of_op
 
     return as_of_op(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"), as_of)
