@@ -23,7 +23,15 @@ def invalid_reason(place_id: Column, rating: Column) -> Column:
 
 
 def is_valid(place_id: Column, rating: Column) -> Column:
-    return invalid_reason(place_id, rating).isNull()
+    """The same checks as :func:`invalid_reason`, written as a conjunction the scan can push down."""
+    return (
+        place_id.isNotNull()
+        & rating.isNotNull()
+        & ~F.isnan(rating)
+        & (rating >= F.lit(1.0))
+        & (rating <= F.lit(5.0))
+        & (rating * F.lit(2.0) == F.floor(rating * F.lit(2.0)))
+    )
 
 
 def utc_day(ts: Column) -> Column:

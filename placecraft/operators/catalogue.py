@@ -72,6 +72,12 @@ def assign_place_ids(places: DataFrame) -> DataFrame:
     )
 
 
+def survivor_keys(listings: DataFrame) -> DataFrame:
+    """Surviving ``row_no`` and ``copies`` per key, from the key columns only (a hash aggregate)."""
+    keys = normalize_listings(listings).select(*KEY, "row_no")
+    return keys.groupBy(*KEY).agg(F.min("row_no").alias("row_no"), F.count(F.lit(1)).alias("copies"))
+
+
 def survivors(listings: DataFrame) -> DataFrame:
     """Normalized survivor rows with their ``copies`` count, before enrichment."""
     return dedupe_listings(normalize_listings(listings))
@@ -90,7 +96,7 @@ def clean_places_unnumbered(listings: DataFrame) -> DataFrame:
 
 def listing_counts(listings: DataFrame) -> DataFrame:
     """One row: raw rows (copies included) and cleaned places, from one pass over the survivors."""
-    return survivors(listings).agg(
+    return survivor_keys(listings).agg(
         F.sum("copies").cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("clean_rows")
     ).select(F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"), "clean_rows")
 

@@ -31,8 +31,15 @@ def dedupe_rating_events(ratings: DataFrame) -> DataFrame:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """Distinct rows that pass every rating check (re-delivered copies once)."""
-    return ratings.where(is_valid(F.col("place_id"), F.col("rating"))).select(*RATING_COLUMNS).distinct()
+    """Distinct rows that pass every rating check (re-delivered copies once).
+
+    The rows are hash-partitioned by (place, user) before the de-duplication,
+    which that partitioning already satisfies; every later aggregate over
+    (user, place) pairs then runs without another shuffle, and the hot place
+    is spread over its raters.
+    """
+    checked = ratings.where(is_valid(F.col("place_id"), F.col("rating"))).select(*RATING_COLUMNS)
+    return checked.repartition("place_id", "user_id").dropDuplicates()
 
 
 def user_preference_rows(users: DataFrame) -> DataFrame:

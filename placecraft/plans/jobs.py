@@ -43,11 +43,11 @@ def derive_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cat.survivors(listings(spark, base_dir)).select("row_no", "copies")
+    return cat.survivor_keys(listings(spark, base_dir)).select("row_no", "copies")
 
 
 def assign_place_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    unique = cat.survivors(listings(spark, base_dir)).select("row_no", "name", "address")
+    unique = cat.survivor_keys(listings(spark, base_dir)).select("row_no", "name", "address")
     return cat.assign_place_ids(unique).select("row_no", "place_id")
 
 
