@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from placecraft.operators.numbering import number_rows
 from placecraft.operators.profiling import district_profile
+from placecraft.session import ensure_checkpoint_dir
 
 
 def district_features(places: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def district_features(places: DataFrame) -> DataFrame:
     stats = profile.groupBy("type").agg(
         F.avg("places").alias("_mean"), F.stddev_samp("places").alias("_sd")
     )
-    joined = profile.join(F.broadcast(stats), profile["type"].eqNullSafe(stats["type"])).drop(stats["type"])
+    joined = profile.join(stats, profile["type"].eqNullSafe(stats["type"])).drop(stats["type"])
     scaled = F.when(F.col("_sd").isNull() | (F.col("_sd") == F.lit(0.0)), F.lit(0.0)).otherwise(
         (F.col("places") - F.col("_mean")) / F.col("_sd")
     )
@@ -74,24 +75,28 @@ def clustering_cost(features: DataFrame, assignment: DataFrame) -> DataFrame:
 
 
 def district_vectors(features: DataFrame) -> DataFrame:
-    """One row per district with its scaled coordinates as a vector, types in a fixed order."""
-    types = features.select("type").distinct()
-    order = number_rows(types, [F.col("type").asc_nulls_last()], id_col="_dim", start=0)
-    dims = features.join(F.broadcast(order), features["type"].eqNullSafe(order["type"])).select(
-        "district", "_dim", "scaled"
-    )
-    coords = dims.groupBy("district").agg(F.sort_array(F.collect_list(F.struct("_dim", "scaled"))).alias("_c"))
-    return coords.select("district", array_to_vector(F.transform("_c", lambda c: c["scaled"])).alias("features"))
+    """One row per district with its scaled coordinates as a vector, types in a fixed order.
+
+    Every district has an entry for every type, so sorting each district's
+    (type is NULL, type, value) entries gives the same dimension order
+    everywhere (types ascending, the NULL type last) without a type list.
+    """
+    entry = F.struct(F.col("type").isNull().alias("_null"), F.col("type").alias("_type"), F.col("scaled").alias("_v"))
+    coords = features.groupBy("district").agg(F.sort_array(F.collect_list(entry)).alias("_c"))
+    return coords.select("district", array_to_vector(F.transform("_c", lambda c: c["_v"])).alias("features"))
 
 
 def fit_district_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 20, tol: float = 1e-4):
     """Fit K-Means on the district vectors; returns (model, assigned districts).
 
-    The input is range-partitioned and sorted by district so that the
-    seeded initialisation sees the same rows in the same order every run.
+    The vectors are range-partitioned and sorted by district, so the seeded
+    initialisation sees the same rows in the same order every run, and
+    checkpointed, so the iterations read materialised points instead of
+    re-deriving them from the catalogue.
     """
+    ensure_checkpoint_dir(features.sparkSession)
     vectors = district_vectors(features)
-    ordered = vectors.repartitionByRange("district").sortWithinPartitions("district")
+    ordered = vectors.repartitionByRange("district").sortWithinPartitions("district").checkpoint(eager=True)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
     model = km.fit(ordered)
     assigned = model.transform(ordered).select("district", F.col("prediction").cast("int").alias("prediction"), "features")

@@ -327,13 +327,14 @@ def prepare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_als(spark: SparkSession, base_dir: str) -> DataFrame:
     from placecraft.operators import recommend as rc
 
-    return rc.factor_table(rc.train_als(valid(spark, base_dir)))
+    return rc.factor_table(*rc.fit_recommender(valid(spark, base_dir)))
 
 
 def recommend_top_n(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     from placecraft.operators import recommend as rc
 
-    return rc.recommend_top_n(rc.train_als(valid(spark, base_dir)), n)
+    model, users_map, items_map = rc.fit_recommender(valid(spark, base_dir))
+    return rc.recommend_top_n(model, n, users_map, items_map)
 
 
 def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:

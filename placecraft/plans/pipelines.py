@@ -117,8 +117,8 @@ def recommend_places(spark: SparkSession, ratings: DataFrame, places: DataFrame,
     from placecraft.operators.ratings import valid_ratings
 
     valid = valid_ratings(ratings)
-    model = rc.train_als(valid)
-    nested = rc.nest_model_recommendations(rc.recommend_top_n(model, n), places)
+    model, users_map, items_map = rc.fit_recommender(valid)
+    nested = rc.nest_model_recommendations(rc.recommend_top_n(model, n, users_map, items_map), places)
     entry = T.StructType(
         [
             T.StructField("place_id", T.LongType()),
@@ -139,7 +139,11 @@ def report_sections(spark: SparkSession, places: DataFrame) -> dict[str, DataFra
     from placecraft.operators import clustering as cl
     from placecraft.operators import profiling as prof
 
-    features = cl.district_features(places)
+    from placecraft.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # The matrix feeds the fit, the labels and the cost: materialise it once.
+    features = cl.district_features(places).checkpoint(eager=True)
     _, assigned = cl.fit_district_clusters(features)
     assignment = assigned.select("district", "prediction")
     labels = cl.cluster_labels(features, assignment)

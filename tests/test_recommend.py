@@ -44,3 +44,16 @@ def test_recommend_places_records(spark, sf001):
             p = places.get(e.place_id)
             assert (e.name, e.city) == ((p.name, p.city) if p else (None, None))
     assert recs.schema["recs"].dataType.elementType["pred_rating"].dataType.typeName() == "float"
+
+
+def test_ids_beyond_int_range_are_mapped(spark):
+    big = 10**12
+    rows = [(big + u, 5 * big + p, float(1 + (u * p) % 5)) for u in range(30) for p in range(12) if (u + p) % 3]
+    valid = spark.createDataFrame(rows, "user_id long, place_id long, rating double")
+    model, users, items = rc.fit_recommender(valid, blocks=2)
+    assert users is not None and items is not None
+    top = rc.recommend_top_n(model, 5, users, items).collect()
+    assert {r.user_id for r in top} == {big + u for u in range(30)}
+    assert all(r.place_id >= 5 * big for r in top)
+    sides = {r.side for r in rc.factor_table(model, users, items).collect()}
+    assert sides == {"user", "place"}
