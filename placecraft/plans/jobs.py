@@ -234,11 +234,11 @@ def write_recommendation_records(spark: SparkSession, base_dir: str) -> DataFram
 
 def recommendations_for_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the stand-in lists as records, then answer the lookups from the written records."""
-    from placecraft.plans.pipelines import RECOMMENDATION_RECORD, answer_lookups
-    from placecraft.sources.files import write_records
+    from placecraft.plans.pipelines import RECOMMENDATION_RECORD, answer_lookups, write_and_read_records
 
     out = fresh_dir(spark, "recommendation-records")
-    write_records(srv.nest_recommendations(enrich_recommendations(spark, base_dir)), out)
+    nested = srv.nest_recommendations(enrich_recommendations(spark, base_dir))
+    write_and_read_records(spark, nested, out, RECOMMENDATION_RECORD)
     return answer_lookups(spark, read_table(spark, base_dir, "lookups"), out, RECOMMENDATION_RECORD)
 
 

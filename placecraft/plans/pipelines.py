@@ -1,4 +1,9 @@
-"""Multi-step pipelines: write the cleaned catalogue, records round trips, lookups."""
+"""Multi-step pipelines: cleaned catalogue, prepared datasets, report, recommendations, stages.
+
+Every pipeline output is a versioned table (:mod:`placecraft.sources.versioned`):
+a rerun writes a new version and commits it, and readers see the newest
+committed version, so earlier outputs are replaced without deleting files.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,7 @@ from pyspark.sql import types as T
 from placecraft.operators import catalogue as cat
 from placecraft.operators import serving as srv
 from placecraft.sources.files import read_records, write_records
+from placecraft.sources.versioned import commit_version, has_version, latest_version, new_version_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +42,7 @@ RECOMMENDATION_RECORD = T.StructType(
 
 
 def write_clean_places(listings: DataFrame, out: str) -> dict:
-    """Clean ``listings``, write the places table to ``out`` and return the raw and clean counts.
+    """Clean ``listings``, write the places table to the new folder ``out`` and return both counts.
 
     Both counts are collected while the table is written (one pass), through
     an observation on the survivor rows.
@@ -44,21 +50,26 @@ def write_clean_places(listings: DataFrame, out: str) -> dict:
     obs = Observation("catalogue_counts")
     numbered = cat.assign_place_ids(cat.enrich_places(cat.survivors(listings).drop("row_no")))
     observed = numbered.observe(obs, F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("clean_rows"))
-    observed.select(*cat.PLACE_COLUMNS).write.mode("overwrite").parquet(out)
+    observed.select(*cat.PLACE_COLUMNS).write.mode("errorifexists").parquet(out)
     counts = {k: int(v or 0) for k, v in obs.get.items()}
     log.info("catalogue: %(raw_rows)d raw rows, %(clean_rows)d cleaned places", counts)
     return counts
 
 
 def write_and_read_records(spark: SparkSession, nested: DataFrame, out: str, schema: T.StructType) -> DataFrame:
-    """Write one JSON record per row to ``out`` (overwriting) and read them back with ``schema``."""
-    write_records(nested, out)
-    return read_records(spark, out, schema)
+    """Write one JSON record per row as the new version of ``out``; read it back with ``schema``."""
+    path = new_version_dir(out)
+    write_records(nested, path)
+    commit_version(spark, out, path)
+    return read_records(spark, latest_version(spark, out), schema)
+
 
+def answer_lookups(spark: SparkSession, lookups: DataFrame, records: str, schema: T.StructType) -> DataFrame:
+    """Answer lookups from the current version of the recommendation records at ``records``.
 
-def answer_lookups(spark: SparkSession, lookups: DataFrame, records_path: str, schema: T.StructType) -> DataFrame:
-    """Answer lookups from written recommendation records; a missing artefact raises."""
-    nested = read_records(spark, records_path, schema)
+    A missing artefact raises instead of answering "not found" for everyone.
+    """
+    nested = read_records(spark, latest_version(spark, records), schema)
     return srv.recommendations_for_users(lookups, nested)
 
 
@@ -72,11 +83,13 @@ PLACES_SCHEMA = T.StructType(
 
 
 def export_places_csv(spark: SparkSession, places: DataFrame, out: str) -> DataFrame:
-    """Write the places as headed CSV (one dialect) to ``out`` and read them back."""
+    """Write the places as headed CSV (one dialect) as the new version of ``out``; read it back."""
     from placecraft.sources.files import read_csv, write_csv
 
-    write_csv(places.select(*cat.PLACE_COLUMNS), out)
-    return read_csv(spark, out, PLACES_SCHEMA)
+    path = new_version_dir(out)
+    write_csv(places.select(*cat.PLACE_COLUMNS), path)
+    commit_version(spark, out, path)
+    return read_csv(spark, latest_version(spark, out), PLACES_SCHEMA)
 
 
 def prepare_datasets(
@@ -89,28 +102,35 @@ def prepare_datasets(
 ) -> DataFrame:
     """Clean the catalogue, generate users and ratings from it and write all three tables.
 
-    Writes ``places``, ``users`` and ``ratings`` under ``out`` (overwriting
-    earlier outputs) and returns one row of counts.  Rerunning with the same
-    parameters rewrites identical tables, whatever the partitioning.
+    Writes ``places``, ``users`` and ``ratings`` as one new version of
+    ``out`` (replacing earlier outputs; read them with :func:`prepared_table`)
+    and returns one row of counts.  Rerunning with the same parameters writes
+    identical tables, whatever the partitioning.
     """
     from placecraft.operators.generation import generate_ratings, generate_users
 
-    counts = write_clean_places(listings, f"{out}/places")
-    places = spark.read.parquet(f"{out}/places")
-    users = generate_users(places, n_users, seed)
-    users.write.mode("overwrite").parquet(f"{out}/users")
-    written_users = spark.read.parquet(f"{out}/users").select(
+    version = new_version_dir(out)
+    counts = write_clean_places(listings, f"{version}/places")
+    places = spark.read.parquet(f"{version}/places")
+    generate_users(places, n_users, seed).write.mode("errorifexists").parquet(f"{version}/users")
+    written_users = spark.read.parquet(f"{version}/users").select(
         "user_id", "home_district", F.col("preferred_types").alias("prefs")
     )
-    generate_ratings(written_users, places, n_ratings, seed).write.mode("overwrite").parquet(f"{out}/ratings")
-    n_u = spark.read.parquet(f"{out}/users").count()
-    n_r = spark.read.parquet(f"{out}/ratings").count()
+    generate_ratings(written_users, places, n_ratings, seed).write.mode("errorifexists").parquet(f"{version}/ratings")
+    n_u = spark.read.parquet(f"{version}/users").count()
+    n_r = spark.read.parquet(f"{version}/ratings").count()
+    commit_version(spark, out, version)
     return spark.createDataFrame(
         [(counts["raw_rows"], counts["clean_rows"], n_u, n_r)],
         "raw_rows bigint, clean_rows bigint, users bigint, ratings bigint",
     )
 
 
+def prepared_table(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One of the tables (places, users, ratings) of the current prepared version at ``out``."""
+    return spark.read.parquet(f"{latest_version(spark, out)}/{table}")
+
+
 def recommend_places(spark: SparkSession, ratings: DataFrame, places: DataFrame, out: str, n: int = 10) -> DataFrame:
     """Train ALS on valid ratings, write each rater's top ``n`` with details as records, read back."""
     from placecraft.operators import recommend as rc
@@ -187,18 +207,20 @@ def _as_report_rows(name: str, df: DataFrame) -> DataFrame:
 
 
 def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFrame:
-    """Write every report section as its own table under ``out`` and return them in long form.
+    """Write every report section as its own table (one new version of ``out``); return them in long form.
 
     Sections stay separate tables (the district sections grow with the
     catalogue), and the long form ``(section, position, label, detail,
     value, extra)`` is one union of them, never one giant row.
     """
     sections = report_sections(spark, places)
+    version = new_version_dir(out)
     for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    commit_version(spark, out, version)
     long = None
     for name in sections:
-        part = _as_report_rows(name, spark.read.parquet(f"{out}/{name}"))
+        part = _as_report_rows(name, spark.read.parquet(f"{version}/{name}"))
         long = part if long is None else long.unionByName(part)
     return long
 
@@ -206,43 +228,31 @@ def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFr
 STAGES = ["prepare", "analytics", "recommend"]
 
 
-def _stage_done(spark: SparkSession, out: str, stage: str) -> bool:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        return spark.read.parquet(f"{out}/_done/{stage}").count() > 0
-    except AnalysisException:
-        return False
-
-
 def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_after: str | None = None) -> DataFrame:
     """Run preparation, analytics and recommendation in order, resuming after a stop.
 
-    Each stage writes its tables below ``out`` and then a completion marker;
-    a rerun skips every stage whose marker exists.  ``stop_after`` ends the
-    run after the named stage, as a crash would.  Returns one row per stage
-    with whether it ran in this call or was already done.
+    Each stage writes a versioned table below ``out`` and is done once that
+    table has a committed version; a rerun skips done stages and later
+    stages read what earlier ones committed.  ``stop_after`` ends the run
+    after the named stage, as a crash would.  Returns one row per stage with
+    whether it ran in this call or was already done.
     """
     status = []
     for stage in STAGES:
-        if _stage_done(spark, out, stage):
+        target = f"{out}/{stage}"
+        if has_version(spark, target):
             status.append((stage, "skipped"))
         else:
             if stage == "prepare":
-                prepare_datasets(spark, listings, f"{out}/prepare")
+                prepare_datasets(spark, listings, target)
             elif stage == "analytics":
-                analytics_report(spark, spark.read.parquet(f"{out}/prepare/places"), f"{out}/analytics")
+                analytics_report(spark, prepared_table(spark, f"{out}/prepare", "places"), target)
             else:
-                recommend_places(
-                    spark,
-                    spark.read.parquet(f"{out}/prepare/ratings").select(
-                        "user_id", F.col("place_id").cast("long").alias("place_id"), "rating",
-                        F.lit(None).cast("timestamp").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"),
-                    ),
-                    spark.read.parquet(f"{out}/prepare/places"),
-                    f"{out}/recommend",
+                ratings = prepared_table(spark, f"{out}/prepare", "ratings").select(
+                    "user_id", F.col("place_id").cast("long").alias("place_id"), "rating",
+                    F.lit(None).cast("timestamp").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"),
                 )
-            spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(f"{out}/_done/{stage}")
+                recommend_places(spark, ratings, prepared_table(spark, f"{out}/prepare", "places"), target)
             status.append((stage, "ran"))
         if stop_after == stage:
             break

@@ -6,6 +6,7 @@ from placecraft.operators import catalogue as cat
 from placecraft.operators.numbering import number_rows, rank_within
 from placecraft.sources.tables import LISTINGS
 
+# Made-up catalogue rows for the test: padding, tabs, case variants, NULL keys.
 ROWS = [
     (1, "Restaurants", "Palm Cafe", "1, Main St, COLOMBO 03", None, "Varandel", "a", "b"),
     (2, " Restaurants ", " Palm Cafe ", " 1, Main St, COLOMBO 03 ", "C", " Other ", "c", "d"),

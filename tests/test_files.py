@@ -18,18 +18,28 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     df = spark.createDataFrame(NASTY, PLACES_SCHEMA)
     path = f"{scratch}/csv"
     write_csv(df, path)
-    write_csv(df, path)
     back = read_csv(spark, path, PLACES_SCHEMA)
     assert back.schema.simpleString() == df.schema.simpleString()
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_export_replaces_earlier_output(spark, scratch):
+    from placecraft.plans.pipelines import export_places_csv
+
+    first = spark.createDataFrame(NASTY[:1], PLACES_SCHEMA)
+    second = spark.createDataFrame(NASTY[1:], PLACES_SCHEMA)
+    export_places_csv(spark, first, f"{scratch}/export")
+    back = export_places_csv(spark, second, f"{scratch}/export")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, second.collect()))
+
+
 def test_records_round_trip_and_lookups(spark, scratch):
     rows = [
         (5, [(1, 10, 'Q "x"', "T", "Ñu", None, ["a"], 4.25), (2, 11, None, None, None, None, None, 3.0)]),
         (6, [(1, 12, "ශ්‍රී", "T", "C", "D", [], 1.5)]),
     ]
     df = spark.createDataFrame(rows, RECOMMENDATION_RECORD)
+    write_and_read_records(spark, df.limit(1), f"{scratch}/recs", RECOMMENDATION_RECORD)
     back = write_and_read_records(spark, df, f"{scratch}/recs", RECOMMENDATION_RECORD)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     lookups = spark.createDataFrame([(1, 5, None), (2, 5, None), (3, None, None), (4, 99, None)], "lookup_id long, user_id long, requested_at timestamp")
@@ -39,5 +49,5 @@ def test_records_round_trip_and_lookups(spark, scratch):
 
 def test_missing_recommendations_are_an_error(spark, scratch):
     lookups = spark.createDataFrame([(1, 5, None)], "lookup_id long, user_id long, requested_at timestamp")
-    with pytest.raises(AnalysisException):
+    with pytest.raises((AnalysisException, FileNotFoundError)):
         answer_lookups(spark, lookups, f"{scratch}/nothing-here", RECOMMENDATION_RECORD).collect()

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from placecraft.plans import jobs
-from placecraft.plans.pipelines import analytics_report, prepare_datasets, run_all_stages
+from placecraft.plans.pipelines import analytics_report, prepare_datasets, prepared_table, run_all_stages
+from placecraft.sources.versioned import latest_version
 
 
 def test_prepare_is_reproducible_and_consistent(spark, sf001, scratch):
@@ -17,12 +18,12 @@ def test_prepare_is_reproducible_and_consistent(spark, sf001, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert (first.users, first.ratings, first.raw_rows) == (50, 700, listings.count())
     for table in ("places", "users", "ratings"):
-        a = sorted(map(repr, spark.read.parquet(f"{scratch}/a/{table}").collect()))
-        b = sorted(map(repr, spark.read.parquet(f"{scratch}/b/{table}").collect()))
+        a = sorted(map(repr, prepared_table(spark, f"{scratch}/a", table).collect()))
+        b = sorted(map(repr, prepared_table(spark, f"{scratch}/b", table).collect()))
         assert a == b, table
-    ratings = spark.read.parquet(f"{scratch}/a/ratings")
-    users = spark.read.parquet(f"{scratch}/a/users")
-    places = spark.read.parquet(f"{scratch}/a/places")
+    ratings = prepared_table(spark, f"{scratch}/a", "ratings")
+    users = prepared_table(spark, f"{scratch}/a", "users")
+    places = prepared_table(spark, f"{scratch}/a", "places")
     assert ratings.join(users, ratings.user_id == users.user_id, "left_anti").count() == 0
     assert ratings.join(places, "place_id", "left_anti").count() == 0
 
@@ -34,7 +35,7 @@ def test_stages_resume_after_a_stop(spark, sf001, scratch):
     assert first == {"prepare": "ran"}
     second = {r.stage: r.status for r in run_all_stages(spark, listings, out).collect()}
     assert second == {"prepare": "skipped", "analytics": "ran", "recommend": "ran"}
-    assert spark.read.json(f"{out}/recommend").count() > 0
+    assert spark.read.json(latest_version(spark, f"{out}/recommend")).count() > 0
 
 
 def test_report_sections(spark, sf001, scratch):

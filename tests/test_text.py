@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placecraft.functions.text import city_from_address, place_tags, type_slug
 
+# Made-up addresses and names for the test.
 CITY_CASES = [
     ("12 Hill Road, COLOMBO 03", "Colombo"),
     ("5, Lake Road, nuwara eliya ,", "Nuwara Eliya"),
