@@ -305,6 +305,44 @@ def rating_by_affinity(valid: DataFrame, users: DataFrame, places: DataFrame) ->
     )
 
 
+def type_rating_summary(valid: DataFrame, places: DataFrame) -> DataFrame:
+    """Per cleaned place type (NULL its own group): rated places, rows, raters and mean rating.
+
+    Rows are first reduced to (place, user) pairs on the partitioning the
+    valid ratings already have, so the hot place reaches the join as one row
+    per rater, not one per rating.
+    """
+    pairs = valid.groupBy("place_id", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    types = places.select(F.col("place_id").cast("long").alias("place_id"), "type")
+    typed = pairs.join(types, "place_id")
+    return typed.groupBy("type").agg(
+        F.count_distinct("place_id").alias("places"),
+        F.sum("n").alias("ratings"),
+        F.count_distinct("user_id").alias("raters"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"),
+    )
+
+
+def district_top_places(valid: DataFrame, places: DataFrame, top_n: int = 5, min_ratings: int = 5) -> DataFrame:
+    """Each district's ``top_n`` places by mean rating among places with at least ``min_ratings`` rows.
+
+    Ties go to the place with more ratings, then the smaller id.  The
+    per-district limit runs partially in every task before the shuffle, so
+    the district that holds most places sends only ``top_n`` rows per task.
+    """
+    from pyspark.sql import Window
+
+    stats = valid.groupBy("place_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    details = places.select(F.col("place_id").cast("long").alias("place_id"), "name", "district")
+    rated = stats.where(F.col("ratings") >= F.lit(min_ratings)).join(details, "place_id")
+    w = Window.partitionBy("district").orderBy(F.desc("mean_rating"), F.desc("ratings"), F.asc("place_id"))
+    return (
+        rated.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= F.lit(top_n))
+        .select("district", F.col("position").cast("int").alias("position"), "place_id", "name", "ratings", "mean_rating")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -415,3 +453,20 @@ POPULAR_PLACES_EXACT_SQL = "WITH " + VALID_RATINGS_CTE + """
 SELECT place_id, count(*) AS estimated_ratings FROM valid GROUP BY place_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
 """
+
+TYPE_RATING_SUMMARY_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """
+SELECT p.type, count(DISTINCT v.place_id) AS places, count(*) AS ratings, count(DISTINCT v.user_id) AS raters,
+       avg(v.rating) AS mean_rating
+FROM valid v JOIN places p ON p.place_id = v.place_id
+GROUP BY p.type
+"""
+
+DISTRICT_TOP_PLACES_SQL = "WITH " + _PLACES + ", " + VALID_RATINGS_CTE + """
+SELECT * FROM (
+  SELECT p.district, CAST(row_number() OVER (PARTITION BY p.district ORDER BY s.mean_rating DESC, s.ratings DESC, s.place_id)
+                          AS INTEGER) AS position,
+         s.place_id, p.name, s.ratings, s.mean_rating
+  FROM (SELECT place_id, count(*) AS ratings, avg(rating) AS mean_rating FROM valid GROUP BY place_id HAVING count(*) >= 5) s
+  JOIN places p ON p.place_id = s.place_id)
+WHERE position <= 5
+"""

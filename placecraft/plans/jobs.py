@@ -206,6 +206,14 @@ def rating_by_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.rating_by_affinity(valid(spark, base_dir), users(spark, base_dir), cleaned(spark, base_dir))
 
 
+def type_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rt.type_rating_summary(valid(spark, base_dir), cleaned(spark, base_dir))
+
+
+def district_top_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rt.district_top_places(valid(spark, base_dir), cleaned(spark, base_dir))
+
+
 # ---------------------------------------------------------------- serving (stand-in scores)
 
 
