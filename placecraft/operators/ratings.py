@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placecraft.functions.ratings import invalid_reason, is_valid, utc_day
 from placecraft.operators.numbering import number_rows
+from placecraft.session import ensure_checkpoint_dir
 
 RATING_COLUMNS = ["user_id", "place_id", "rating", "rated_at", "received_at"]
 
@@ -128,13 +129,19 @@ def rating_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ``(user, bucket)`` and one bucket-level lookup, never by sorting a
     user's whole history in one task.  Sessions that cross buckets are
     chained over per-bucket summaries (at most one row per user and bucket).
+    The bucketed rows feed three branches, so they are checkpointed once and
+    the rating table is read and de-duplicated only once.
     """
     from pyspark.sql import Window
 
+    ensure_checkpoint_dir(valid.sparkSession)
     gap_us = gap_seconds * 1_000_000
-    rows = valid.where(F.col("rated_at").isNotNull()).select(
-        "user_id", "place_id", F.unix_micros("rated_at").alias("t")
-    ).withColumn("b", F.floor(F.col("t") / F.lit(gap_us)))
+    rows = (
+        valid.where(F.col("rated_at").isNotNull())
+        .select("user_id", "place_id", F.unix_micros("rated_at").alias("t"))
+        .withColumn("b", F.floor(F.col("t") / F.lit(gap_us)))
+        .checkpoint(eager=True)
+    )
     in_bucket = Window.partitionBy("user_id", "b").orderBy("t")
     bucket_last = rows.groupBy("user_id", "b").agg(F.max("t").alias("_prev_max")).select(
         "user_id", (F.col("b") + 1).alias("b"), "_prev_max"
