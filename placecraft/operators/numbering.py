@@ -4,7 +4,8 @@
 Instead the rows are range-partitioned and sorted by the key, materialised
 (range bounds come from a sample and could differ between evaluations), and
 each row's number is its position inside its partition plus the number of
-rows in all earlier partitions.  Only one row per partition ever travels to
+rows in all earlier partitions.  The input is materialised once before the
+range sampling, so an expensive input plan is never evaluated twice.  Only one row per partition ever travels to
 a single place (the offsets table), which is bounded by the partition count.
 """
 
@@ -32,7 +33,11 @@ def number_rows(
     """Add ``id_col`` = start, start+1, ... following ``order`` (which must be a total order)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Range bounds are found by sampling the input, which runs it; the input
+    # is materialised first so that its plan runs once, not for the sample
+    # and again for the shuffle.
+    source = df.checkpoint(eager=True)
+    ranged = source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     located = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

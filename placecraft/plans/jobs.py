@@ -28,9 +28,27 @@ def listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "listings")
 
 
+# Cleaned catalogues already written in this Spark application, by input.
+_WRITTEN_CATALOGUES: dict[tuple, str] = {}
+
+
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned catalogue, computed from the listings of ``base_dir``."""
-    return cat.clean_places(listings(spark, base_dir))
+    """The cleaned catalogue of the listings in ``base_dir``.
+
+    Most jobs start from it, so it is written once per Spark application and
+    set of input files, below the shared work folder, and later jobs read
+    the written table instead of cleaning and numbering again.
+    """
+    raw = listings(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted(raw.inputFiles())))
+    path = _WRITTEN_CATALOGUES.get(key)
+    if path is None:
+        from placecraft.plans.pipelines import write_clean_places
+
+        path = fresh_dir(spark, "catalogue")
+        write_clean_places(raw, path)
+        _WRITTEN_CATALOGUES[key] = path
+    return spark.read.parquet(path)
 
 
 def derive_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,6 +86,7 @@ def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+
 def distinct_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.distinct_domains(cleaned(spark, base_dir))
 

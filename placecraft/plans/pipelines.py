@@ -207,22 +207,22 @@ def _as_report_rows(name: str, df: DataFrame) -> DataFrame:
 
 
 def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFrame:
-    """Write every report section as its own table (one new version of ``out``); return them in long form.
+    """Write the catalogue report as one new version of ``out`` and return it in long form.
 
-    Sections stay separate tables (the district sections grow with the
-    catalogue), and the long form ``(section, position, label, detail,
-    value, extra)`` is one union of them, never one giant row.
+    All sections are stacked into the long form ``(section, position,
+    label, detail, value, extra)`` and written in one job, partitioned by
+    section, so each section is its own folder and the report is never one
+    giant row.
     """
     sections = report_sections(spark, places)
-    version = new_version_dir(out)
-    for name, df in sections.items():
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    commit_version(spark, out, version)
     long = None
-    for name in sections:
-        part = _as_report_rows(name, spark.read.parquet(f"{version}/{name}"))
+    for name, df in sections.items():
+        part = _as_report_rows(name, df)
         long = part if long is None else long.unionByName(part)
-    return long
+    version = new_version_dir(out)
+    long.write.mode("errorifexists").partitionBy("section").parquet(version)
+    commit_version(spark, out, version)
+    return spark.read.parquet(version).select("section", "position", "label", "detail", "value", "extra")
 
 
 STAGES = ["prepare", "analytics", "recommend"]
