@@ -51,6 +51,11 @@ def user_preference_rows(users: DataFrame) -> DataFrame:
     )
 
 
+def pack_preferences(prefs) -> "F.Column":
+    """The ``|``-separated text form of a preference array (the inverse of the split above)."""
+    return F.array_join(prefs, "|")
+
+
 def preference_lists(users: DataFrame) -> DataFrame:
     """``user_id``, ``home_district`` and the non-empty preferred types as an array."""
     return users.select(

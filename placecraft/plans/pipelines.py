@@ -225,6 +225,18 @@ def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFr
     return spark.read.parquet(version).select("section", "position", "label", "detail", "value", "extra")
 
 
+def export_report_json(spark: SparkSession, report: DataFrame, out: str) -> str:
+    """Write the long-form report as JSON records (one per report row) as a new version of ``out``.
+
+    NULL fields are written out, so every record has the same keys; the
+    folder of the committed version is returned.
+    """
+    path = new_version_dir(out)
+    write_records(report.select("section", "position", "label", "detail", "value", "extra"), path)
+    commit_version(spark, out, path)
+    return path
+
+
 STAGES = ["prepare", "analytics", "recommend"]
 
 
