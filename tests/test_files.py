@@ -51,3 +51,26 @@ def test_missing_recommendations_are_an_error(spark, scratch):
     lookups = spark.createDataFrame([(1, 5, None)], "lookup_id long, user_id long, requested_at timestamp")
     with pytest.raises((AnalysisException, FileNotFoundError)):
         answer_lookups(spark, lookups, f"{scratch}/nothing-here", RECOMMENDATION_RECORD).collect()
+
+
+def test_delivered_csv_reads_into_listings(spark, scratch):
+    from placecraft.operators.catalogue import clean_places
+    from placecraft.sources.files import read_listings_csv
+
+    # Made-up delivered file: doubled quotes, a comma and a line break inside fields.
+    text = (
+        "Type,Name,Address,Grade,District,AGA Division,PS/MC/UC\n"
+        'Restaurants,"The ""Palm"" Cafe","12, Hill Road,\nJA-ELA",A,Varandel,X,Y\n'
+        "Travel Agents, Sea Tours ,Box 7,,,,\n"
+        'Restaurants,"The ""Palm"" Cafe","12, Hill Road,\nJA-ELA",B, Other ,,\n'
+    )
+    path = f"{scratch}/delivered.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    listings = read_listings_csv(spark, path)
+    rows = listings.orderBy("row_no").collect()
+    assert len(rows) == 3 and rows[0].name == 'The "Palm" Cafe' and rows[0].address == "12, Hill Road,\nJA-ELA"
+    assert rows[1].grade is None and rows[1].name == " Sea Tours "
+    places = {p.name: p for p in clean_places(listings).collect()}
+    assert places['The "Palm" Cafe'].grade == "A" and places['The "Palm" Cafe'].city == "Ja-Ela"
+    assert places["Sea Tours"].district == "Unknown"
