@@ -78,13 +78,8 @@ def listing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the catalogue, write the places table, report both row counts, return the table."""
-    from placecraft.plans.pipelines import write_clean_places
-
-    out = fresh_dir(spark, "places")
-    write_clean_places(listings(spark, base_dir), out)
-    return spark.read.parquet(out)
-
+    """Clean the catalogue, write the places table (logging raw and clean counts), return the table."""
+    return cleaned(spark, base_dir)
 
 
 def distinct_domains(spark: SparkSession, base_dir: str) -> DataFrame:
