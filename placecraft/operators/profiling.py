@@ -121,18 +121,17 @@ def district_summary(places: DataFrame) -> DataFrame:
     return numbered.select("position", "district", "total", "dominant_type", "grade_a_count")
 
 
-def district_profile(places: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def district_profile(places: DataFrame) -> DataFrame:
     """Long form of the district-by-type matrix: every (district, type) pair, 0 for gaps.
 
-    The result is districts times types by definition.  The type list is
-    broadcast to the districts when its counted size is within
-    ``broadcast_limit``; beyond that Spark's partitioned product is used.
+    The result is districts times types by definition.  Spark sends the
+    smaller side (the handful of types) to every task when its measured size
+    is under the broadcast threshold and uses a partitioned product
+    otherwise.
     """
     observed = places.groupBy("district", "type").agg(F.count(F.lit(1)).alias("places")).alias("o")
     districts = observed.select(F.col("district").alias("g_district")).distinct()
     types = observed.select(F.col("type").alias("g_type")).distinct()
-    if types.count() <= broadcast_limit:
-        types = F.broadcast(types)
     grid = districts.crossJoin(types)
     matched = grid.join(
         observed,

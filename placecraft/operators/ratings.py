@@ -202,22 +202,19 @@ def weekly_rating_windows(valid: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def approx_distinct_raters(
-    valid: DataFrame, rsd: float = 0.02, exact_below: int = 1000, broadcast_limit: int = 5_000_000
-) -> DataFrame:
+def approx_distinct_raters(valid: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Distinct raters per place: a HyperLogLog++ estimate, exact for small places.
 
     A sketch of a few raters can be off by one, which is a large relative
     error, so places whose estimate is below ``exact_below`` are counted
     exactly.  Only those places' rows take the exact path (a semi join on
-    the small-place list, broadcast when its counted size allows), so the
-    hot place is never shuffled row by row; large places keep the sketch,
-    whose relative error at these sizes is about ``rsd``.
+    the small-place list, which adaptive execution broadcasts when its
+    measured size allows and otherwise splits for skew), so the hot place is
+    not shuffled row by row; large places keep the sketch, whose relative
+    error at these sizes is about ``rsd``.
     """
     est = valid.groupBy("place_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
     small = est.where(F.col("_est") < F.lit(exact_below)).select("place_id")
-    if small.count() <= broadcast_limit:
-        small = F.broadcast(small)
     exact = valid.join(small, "place_id", "left_semi").groupBy("place_id").agg(
         F.count_distinct("user_id").alias("_exact")
     )
