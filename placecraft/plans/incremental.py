@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from placecraft.operators.changes import initial_state, merge_changes, publish
 
@@ -30,10 +29,9 @@ COMMIT_LOG = T.StructType(
 
 
 def _last_commit(spark: SparkSession, state_dir: str):
-    try:
-        log = spark.read.schema(COMMIT_LOG).parquet(f"{state_dir}/commits")
-    except AnalysisException:
-        return None
+    # Appending no rows creates the log on first use, so reading it never fails.
+    spark.createDataFrame([], COMMIT_LOG).write.mode("append").parquet(f"{state_dir}/commits")
+    log = spark.read.schema(COMMIT_LOG).parquet(f"{state_dir}/commits")
     rows = log.orderBy(F.desc("version")).limit(1).collect()
     return rows[0] if rows else None
 

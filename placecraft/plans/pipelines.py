@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from placecraft.operators import catalogue as cat
 from placecraft.operators import serving as srv
 from placecraft.sources.files import read_records, write_records
-from placecraft.sources.versioned import commit_version, has_version, latest_version, new_version_dir
+from placecraft.sources.versioned import commit_version, latest_version, new_version_dir
 
 log = logging.getLogger(__name__)
 
@@ -240,19 +240,27 @@ def export_report_json(spark: SparkSession, report: DataFrame, out: str) -> str:
 STAGES = ["prepare", "analytics", "recommend"]
 
 
+def _log_stage(spark: SparkSession, out: str, stage: str, event: str) -> None:
+    row = spark.createDataFrame([(stage, event)], "stage string, event string")
+    row.coalesce(1).write.mode("append").parquet(f"{out}/_stages")
+
+
 def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_after: str | None = None) -> DataFrame:
     """Run preparation, analytics and recommendation in order, resuming after a stop.
 
-    Each stage writes a versioned table below ``out`` and is done once that
-    table has a committed version; a rerun skips done stages and later
-    stages read what earlier ones committed.  ``stop_after`` ends the run
-    after the named stage, as a crash would.  Returns one row per stage with
-    whether it ran in this call or was already done.
+    Each stage writes a versioned table below ``out`` and then appends a
+    ``done`` row to the run's stage log; a rerun skips the stages logged as
+    done, and later stages read what earlier ones committed.  ``stop_after``
+    ends the run after the named stage, as a crash would.  Returns one row
+    per stage with whether it ran in this call or was already done.
     """
+    _log_stage(spark, out, "run", "start")
+    log = spark.read.parquet(f"{out}/_stages")
+    done = {r.stage for r in log.where(F.col("event") == F.lit("done")).select("stage").distinct().collect()}
     status = []
     for stage in STAGES:
         target = f"{out}/{stage}"
-        if has_version(spark, target):
+        if stage in done:
             status.append((stage, "skipped"))
         else:
             if stage == "prepare":
@@ -265,6 +273,7 @@ def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_afte
                     F.lit(None).cast("timestamp").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"),
                 )
                 recommend_places(spark, ratings, prepared_table(spark, f"{out}/prepare", "places"), target)
+            _log_stage(spark, out, stage, "done")
             status.append((stage, "ran"))
         if stop_after == stage:
             break
