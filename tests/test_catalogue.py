@@ -85,3 +85,16 @@ def test_no_single_task_window_over_the_catalogue(spark, sf01):
     # The only single-partition exchange numbers the per-partition sizes, not the catalogue rows.
     assert plan.count("SinglePartition") <= 1
     assert df.count() > 0
+
+
+def test_clean_places_does_not_depend_on_partitioning(spark, odd):
+    from placecraft.plans import jobs
+
+    listings = jobs.listings(spark, odd)
+    a = sorted(map(repr, cat.clean_places(listings).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        b = sorted(map(repr, cat.clean_places(listings.repartition(11)).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
