@@ -106,3 +106,11 @@ def test_kmeans_recovers_planted_groups(spark):
         assert len(preds) == 1
         assert got[f"{t}0"][1] == f"{t}-heavy"
     assert len({got[f"{t}0"][0] for t in "ABCD"}) == 4
+
+
+def test_reported_cost_matches_recomputation(spark):
+    places, _ = _golden(spark)
+    features = cl.district_features(places)
+    model, assigned = cl.fit_district_clusters(features)
+    recomputed = cl.clustering_cost(features, assigned.select("district", "prediction")).first().cost
+    assert abs(model.summary.trainingCost - recomputed) < 1e-6 * max(1.0, recomputed)
