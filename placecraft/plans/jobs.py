@@ -346,23 +346,44 @@ def prepare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- recommendation
 
 
+# Recommenders already fitted in this Spark application, by rating input.
+_FITTED: dict[tuple, tuple] = {}
+
+
+def fitted(spark: SparkSession, base_dir: str):
+    """ALS fitted on the valid ratings of ``base_dir``: (model, user id map, place id map).
+
+    Fitting is the expensive step, so one fit per Spark application and set
+    of rating files serves the factor table, the flat top N and the records.
+    """
+    from placecraft.operators import recommend as rc
+
+    raw = ratings(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted(raw.inputFiles())))
+    if key not in _FITTED:
+        _FITTED[key] = rc.fit_recommender(rt.valid_ratings(raw))
+    return _FITTED[key]
+
+
 def train_als(spark: SparkSession, base_dir: str) -> DataFrame:
     from placecraft.operators import recommend as rc
 
-    return rc.factor_table(*rc.fit_recommender(valid(spark, base_dir)))
+    return rc.factor_table(*fitted(spark, base_dir))
 
 
 def recommend_top_n(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     from placecraft.operators import recommend as rc
 
-    model, users_map, items_map = rc.fit_recommender(valid(spark, base_dir))
+    model, users_map, items_map = fitted(spark, base_dir)
     return rc.recommend_top_n(model, n, users_map, items_map)
 
 
 def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:
-    from placecraft.plans.pipelines import recommend_places as recommend
+    from placecraft.plans.pipelines import write_model_recommendations
 
-    return recommend(spark, ratings(spark, base_dir), cleaned(spark, base_dir), fresh_dir(spark, "recommendations"))
+    return write_model_recommendations(
+        spark, fitted(spark, base_dir), cleaned(spark, base_dir), fresh_dir(spark, "recommendations")
+    )
 
 
 # ---------------------------------------------------------------- catalogue changes

@@ -131,24 +131,41 @@ def prepared_table(spark: SparkSession, out: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{latest_version(spark, out)}/{table}")
 
 
+MODEL_RECOMMENDATION_RECORD = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField(
+            "recs",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("place_id", T.LongType()),
+                        *[T.StructField(c, T.StringType()) for c in ["name", "type", "city", "district"]],
+                        T.StructField("tags", T.ArrayType(T.StringType())),
+                        T.StructField("pred_rating", T.FloatType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
+
+def write_model_recommendations(spark: SparkSession, fitted, places: DataFrame, out: str, n: int = 10) -> DataFrame:
+    """Write each rater's top ``n`` from a fitted model (model, user map, place map) as records."""
+    from placecraft.operators import recommend as rc
+
+    model, users_map, items_map = fitted
+    nested = rc.nest_model_recommendations(rc.recommend_top_n(model, n, users_map, items_map), places)
+    return write_and_read_records(spark, nested, out, MODEL_RECOMMENDATION_RECORD)
+
+
 def recommend_places(spark: SparkSession, ratings: DataFrame, places: DataFrame, out: str, n: int = 10) -> DataFrame:
     """Train ALS on valid ratings, write each rater's top ``n`` with details as records, read back."""
     from placecraft.operators import recommend as rc
     from placecraft.operators.ratings import valid_ratings
 
-    valid = valid_ratings(ratings)
-    model, users_map, items_map = rc.fit_recommender(valid)
-    nested = rc.nest_model_recommendations(rc.recommend_top_n(model, n, users_map, items_map), places)
-    entry = T.StructType(
-        [
-            T.StructField("place_id", T.LongType()),
-            *[T.StructField(c, T.StringType()) for c in ["name", "type", "city", "district"]],
-            T.StructField("tags", T.ArrayType(T.StringType())),
-            T.StructField("pred_rating", T.FloatType()),
-        ]
-    )
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("recs", T.ArrayType(entry))])
-    return write_and_read_records(spark, nested, out, schema)
+    return write_model_recommendations(spark, rc.fit_recommender(valid_ratings(ratings)), places, out, n)
 
 
 REPORT_SCHEMA = "section string, position int, label string, detail string, value double, extra double"

@@ -86,3 +86,14 @@ def test_rating_rounding_rule(spark):
     df = spark.createDataFrame([(3.25,), (3.75,), (5.4,), (0.2,), (2.25,)], "x double")
     out = df.select(gen.rating_from_weight(F.lit(0), (F.col("x") - F.lit(2.5)) / F.lit(0.6)).alias("r")).collect()
     assert [r.r for r in out] == [3.0, 4.0, 5.0, 1.0, 2.0]
+
+
+def test_single_type_catalogue_gives_one_preference(spark):
+    # Made-up catalogue with one place type for the test.
+    places = spark.createDataFrame(
+        [(1, "Restaurants", "a", "A"), (2, "Restaurants", "b", "B"), (3, "Restaurants", "a", "Unrated")],
+        "place_id int, type string, district string, grade string",
+    )
+    users = gen.generate_users(places, 40, seed=1).collect()
+    assert all(u.preferred_types == ["Restaurants"] for u in users)
+    assert {u.home_district for u in users} <= {"a", "b"}
