@@ -1,7 +1,6 @@
 """ALS recommendations: ordered, distinct, equal to a brute-force top N over the learned factors."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from placecraft.operators import recommend as rc
 from placecraft.plans import jobs
