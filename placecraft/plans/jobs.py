@@ -25,6 +25,7 @@ from placecraft.sources.tables import read_table
 
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw catalogue rows of ``base_dir`` with their declared schema."""
     return read_table(spark, base_dir, "listings")
 
 
@@ -52,28 +53,34 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def derive_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City of every raw catalogue row, from its free-text address."""
     return listings(spark, base_dir).select("row_no", city_from_address(F.col("address")).alias("city"))
 
 
 def derive_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword tags plus type slug of every raw catalogue row."""
     raw = listings(spark, base_dir)
     return raw.select("row_no", place_tags(F.trim("name"), F.trim("type")).alias("tags"))
 
 
 def dedupe_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Surviving raw row (smallest row_no) of each distinct place and how many rows repeat it."""
     return cat.survivor_keys(listings(spark, base_dir)).select("row_no", "copies")
 
 
 def assign_place_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place id 1..N of every surviving raw row, in (name, address) order."""
     unique = cat.survivor_keys(listings(spark, base_dir)).select("row_no", "name", "address")
     return cat.assign_place_ids(unique).select("row_no", "place_id")
 
 
 def normalize_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row trimmed and defaulted, before de-duplication."""
     return cat.normalize_listings(listings(spark, base_dir))
 
 
 def listing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw and cleaned catalogue row counts, in one row."""
     return cat.listing_counts(listings(spark, base_dir))
 
 
@@ -83,10 +90,12 @@ def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct districts and types of the cleaned catalogue, numbered per domain."""
     return cat.distinct_domains(cleaned(spark, base_dir))
 
 
 def place_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per cleaned place and tag."""
     return cat.place_tag_rows(cleaned(spark, base_dir))
 
 
@@ -94,46 +103,57 @@ def place_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def type_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned places per type, largest first."""
     return prof.type_distribution(cleaned(spark, base_dir))
 
 
 def grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned places per grade, largest first."""
     return prof.grade_distribution(cleaned(spark, base_dir))
 
 
 def district_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 districts with the most cleaned places."""
     return prof.district_distribution(cleaned(spark, base_dir))
 
 
 def grade_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned places per observed (type, grade) pair."""
     return prof.grade_by_type(cleaned(spark, base_dir))
 
 
 def tag_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 tags carried by the most cleaned places."""
     return prof.tag_frequency(cleaned(spark, base_dir))
 
 
 def district_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All places and grade-A places per district."""
     return prof.district_grade_counts(cleaned(spark, base_dir))
 
 
 def dominant_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent place type of each district."""
     return prof.dominant_type(cleaned(spark, base_dir))
 
 
 def district_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, dominant type and grade-A count per district, largest first."""
     return prof.district_summary(cleaned(spark, base_dir))
 
 
 def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District-by-type count matrix in long form, zeros included."""
     return prof.district_profile(cleaned(spark, base_dir))
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places, districts and the top type with its count, in one row."""
     return prof.headline_kpis(cleaned(spark, base_dir))
 
 
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label and value series for the type, tag and district charts."""
     return prof.chart_series(cleaned(spark, base_dir))
 
 
@@ -141,14 +161,17 @@ def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating events of ``base_dir`` with their declared schema."""
     return read_table(spark, base_dir, "ratings")
 
 
 def users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users of ``base_dir`` with their declared schema."""
     return read_table(spark, base_dir, "users")
 
 
 def valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rating rows that pass every check."""
     return rt.valid_ratings(ratings(spark, base_dir))
 
 
@@ -160,71 +183,88 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_rating_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rating rows with the number of identical copies."""
     return rt.dedupe_rating_events(ratings(spark, base_dir))
 
 
 def user_preference_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's preferred types unpacked into ordered rows."""
     return rt.user_preference_rows(users(spark, base_dir))
 
 
 def place_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rated place: rows, distinct raters, mean rating and catalogue details."""
     return rt.place_rating_summary(valid(spark, base_dir), cleaned(spark, base_dir))
 
 
 def rater_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rating user: rows, places, first and last rating time, and whether known."""
     return rt.rater_activity(valid(spark, base_dir), users(spark, base_dir))
 
 
 def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid rating rows whose user or place is unknown, with the reason."""
     n_places = cleaned(spark, base_dir).count()
     return rt.orphan_ratings(valid(spark, base_dir), users(spark, base_dir), n_places)
 
 
 def late_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day: late rows, greatest lateness and skewed-clock rows."""
     return rt.late_rating_report(ratings(spark, base_dir))
 
 
 def rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's ratings split into sessions by 30 minutes of inactivity."""
     return rt.rating_sessions(valid(spark, base_dir))
 
 
 def weekly_rating_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day windows starting every day: rating rows and mean per place."""
     return rt.weekly_rating_windows(valid(spark, base_dir))
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct raters per place, exact for small places."""
     return rt.approx_distinct_raters(valid(spark, base_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th percentile rating per place type."""
     return rt.rating_quantiles(valid(spark, base_dir), cleaned(spark, base_dir))
 
 
 def approx_popular_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places with at least 1% of all valid rating rows."""
     return rt.popular_places(valid(spark, base_dir))
 
 
 def list_recommended_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who have recommendations, numbered in id order."""
     return rt.list_recommended_users(valid(spark, base_dir))
 
 
 def lookup_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups per day that found recommendations, found none or named no user."""
     return rt.lookup_outcomes(read_table(spark, base_dir, "lookups"), valid(spark, base_dir))
 
 
 def affinity_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Affinity weight 1..7 of every rated (user, place) pair."""
     return rt.affinity_weights(valid(spark, base_dir), users(spark, base_dir), cleaned(spark, base_dir))
 
 
 def rating_by_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and mean rating per affinity weight."""
     return rt.rating_by_affinity(valid(spark, base_dir), users(spark, base_dir), cleaned(spark, base_dir))
 
 
 def type_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated places, rows, raters and mean rating per place type."""
     return rt.type_rating_summary(valid(spark, base_dir), cleaned(spark, base_dir))
 
 
 def district_top_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each district's five best-rated places."""
     return rt.district_top_places(valid(spark, base_dir), cleaned(spark, base_dir))
 
 
@@ -232,10 +272,12 @@ def district_top_places(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stand_in_top_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rater's ten places with the highest mean rating (stand-in scores)."""
     return srv.stand_in_top_places(valid(spark, base_dir))
 
 
 def enrich_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in lists with place details; unknown ids keep NULL details."""
     return srv.enrich_recommendations(stand_in_top_places(spark, base_dir), cleaned(spark, base_dir))
 
 
@@ -248,6 +290,7 @@ def nest_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_recommendation_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in lists written as one JSON record per user and read back unchanged."""
     from placecraft.plans.pipelines import RECOMMENDATION_RECORD, write_and_read_records
 
     nested = srv.nest_recommendations(enrich_recommendations(spark, base_dir))
@@ -265,6 +308,7 @@ def recommendations_for_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommendation_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in recommendations shaped as display cards."""
     return srv.recommendation_cards(enrich_recommendations(spark, base_dir))
 
 
@@ -272,6 +316,7 @@ def recommendation_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def district_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District-by-type counts standardised per type (the clustering input)."""
     from placecraft.operators.clustering import district_features as features
 
     return features(cleaned(spark, base_dir))
@@ -285,6 +330,7 @@ def _stand_in(spark: SparkSession, base_dir: str):
 
 
 def cluster_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label of each cluster of the fixed district assignment."""
     from placecraft.operators.clustering import cluster_labels as labels
 
     features, assignment = _stand_in(spark, base_dir)
@@ -292,6 +338,7 @@ def cluster_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clustering_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within-cluster sum of squares of the fixed district assignment."""
     from placecraft.operators.clustering import clustering_cost as cost
 
     features, assignment = _stand_in(spark, base_dir)
@@ -299,6 +346,7 @@ def clustering_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each district with its fixed cluster and that cluster's label."""
     from placecraft.operators import clustering as cl
 
     features, assignment = _stand_in(spark, base_dir)
@@ -306,6 +354,7 @@ def label_districts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-Means clusters of districts by type mix, with labels."""
     from placecraft.operators.clustering import cluster_districts as clusters
 
     return clusters(cleaned(spark, base_dir))
@@ -315,6 +364,7 @@ def cluster_districts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generate_users(spark: SparkSession, base_dir: str, n_users: int = 300, seed: int = 42) -> DataFrame:
+    """Synthetic users drawn from the cleaned catalogue's districts and types."""
     from placecraft.operators.generation import generate_users as gen
 
     return gen(cleaned(spark, base_dir), n_users, seed)
@@ -325,6 +375,7 @@ def _given_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_interactions(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """Preference-biased (user, place, weight) picks for the given users."""
     from placecraft.operators.generation import sample_interactions as sample
 
     picks = sample(_given_users(spark, base_dir), cleaned(spark, base_dir), n, seed)
@@ -332,12 +383,14 @@ def sample_interactions(spark: SparkSession, base_dir: str, n: int = 5000, seed:
 
 
 def generate_ratings(spark: SparkSession, base_dir: str, n_ratings: int = 5000, seed: int = 42) -> DataFrame:
+    """Preference-biased synthetic ratings by the given users."""
     from placecraft.operators.generation import generate_ratings as gen
 
     return gen(_given_users(spark, base_dir), cleaned(spark, base_dir), n_ratings, seed)
 
 
 def prepare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned places, generated users and ratings written as one version; their counts."""
     from placecraft.plans.pipelines import prepare_datasets as prepare
 
     return prepare(spark, listings(spark, base_dir), fresh_dir(spark, "prepared"))
@@ -366,12 +419,14 @@ def fitted(spark: SparkSession, base_dir: str):
 
 
 def train_als(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned ALS factors of users and places."""
     from placecraft.operators import recommend as rc
 
     return rc.factor_table(*fitted(spark, base_dir))
 
 
 def recommend_top_n(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Each rater's ten best places by ALS score, flat."""
     from placecraft.operators import recommend as rc
 
     model, users_map, items_map = fitted(spark, base_dir)
@@ -379,6 +434,7 @@ def recommend_top_n(spark: SparkSession, base_dir: str, n: int = 10) -> DataFram
 
 
 def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rater's ten best places by ALS score with details, written as records."""
     from placecraft.plans.pipelines import write_model_recommendations
 
     return write_model_recommendations(
@@ -390,6 +446,7 @@ def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue after merging the whole change feed incrementally."""
     from placecraft.plans.incremental import apply_changes_incrementally
 
     return apply_changes_incrementally(
@@ -398,6 +455,7 @@ def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    """The catalogue as it stood at ``as_of`` (default mid-2026)."""
     from placecraft.operators.changes import catalogue_as_of as as_of_op
 
     return as_of_op(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"), as_of)
@@ -407,6 +465,7 @@ def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01
 
 
 def ingest_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid, de-duplicated ratings appended exactly once by a stream."""
     from placecraft.streaming.ratings_stream import ingest_ratings
 
     run = fresh_dir(spark, "ratings-ingest")
@@ -416,6 +475,7 @@ def ingest_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_place_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed rows and mean rating per place and rating day."""
     from placecraft.streaming.ratings_stream import daily_place_ratings
 
     run = fresh_dir(spark, "daily-place-ratings")
@@ -423,18 +483,21 @@ def daily_place_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned places written as CSV and read back unchanged."""
     from placecraft.plans.pipelines import export_places_csv as export
 
     return export(spark, cleaned(spark, base_dir), fresh_dir(spark, "places-csv"))
 
 
 def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue report, written by section and returned in long form."""
     from placecraft.plans.pipelines import analytics_report as report
 
     return report(spark, cleaned(spark, base_dir), fresh_dir(spark, "analytics"))
 
 
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preparation, analytics and recommendation, resumable after a stop."""
     from placecraft.plans.pipelines import run_all_stages as run_all
 
     return run_all(spark, listings(spark, base_dir), fresh_dir(spark, "stages"))
