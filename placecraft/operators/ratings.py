@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from placecraft.functions.ratings import invalid_reason, is_valid, utc_day
 from placecraft.operators.numbering import number_rows
-from placecraft.session import ensure_checkpoint_dir
 
 RATING_COLUMNS = ["user_id", "place_id", "rating", "rated_at", "received_at"]
 
@@ -129,59 +128,44 @@ def late_rating_report(ratings: DataFrame, threshold_seconds: int = 3600) -> Dat
 def rating_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's ratings into sessions broken by more than ``gap_seconds`` of inactivity.
 
-    A row's predecessor within the gap lies in its own time bucket (of the
-    gap's length) or the previous one, so starts are found per
-    ``(user, bucket)`` and one bucket-level lookup, never by sorting a
-    user's whole history in one task.  Sessions that cross buckets are
-    chained over per-bucket summaries (at most one row per user and bucket).
-    The bucketed rows feed three branches, so they are checkpointed once and
-    the rating table is read and de-duplicated only once.
+    Time is cut into buckets as long as the gap.  Two ratings in one bucket
+    are less than a gap apart, so only a bucket's first rating can start a
+    session, and it does exactly when the previous bucket is empty or ended
+    more than a gap earlier.  Everything therefore works on partial
+    aggregates per (user, bucket, place) and per (user, bucket); the only
+    window runs over a user's bucket summaries (at most one per bucket of
+    time), never over rating rows, so a user or a burst holding a large
+    share of all rows collapses on the map side.
     """
     from pyspark.sql import Window
 
-    ensure_checkpoint_dir(valid.sparkSession)
     gap_us = gap_seconds * 1_000_000
-    rows = (
-        valid.where(F.col("rated_at").isNotNull())
-        .select("user_id", "place_id", F.unix_micros("rated_at").alias("t"))
-        .withColumn("b", F.floor(F.col("t") / F.lit(gap_us)))
-        .checkpoint(eager=True)
+    rows = valid.where(F.col("rated_at").isNotNull()).select(
+        "user_id", "place_id", F.unix_micros("rated_at").alias("t")
+    ).withColumn("b", F.floor(F.col("t") / F.lit(gap_us)))
+    per_place = rows.groupBy("user_id", "b", "place_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("t_min"), F.max("t").alias("t_max")
     )
-    in_bucket = Window.partitionBy("user_id", "b").orderBy("t")
-    bucket_last = rows.groupBy("user_id", "b").agg(F.max("t").alias("_prev_max")).select(
-        "user_id", (F.col("b") + 1).alias("b"), "_prev_max"
+    buckets = per_place.groupBy("user_id", "b").agg(F.min("t_min").alias("b_min"), F.max("t_max").alias("b_max"))
+    previous = buckets.select("user_id", (F.col("b") + 1).alias("b"), F.col("b_max").alias("prev_max"))
+    starts = buckets.join(previous, ["user_id", "b"], "left").withColumn(
+        "_start", F.col("prev_max").isNull() | ((F.col("b_min") - F.col("prev_max")) > F.lit(gap_us))
     )
-    flagged = (
-        rows.withColumn("_prev_in", F.lag("t").over(in_bucket))
-        .join(bucket_last, ["user_id", "b"], "left")
-        .withColumn("_prev", F.coalesce("_prev_in", "_prev_max"))
-        .withColumn("_start", F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > F.lit(gap_us)))
-    ).drop("_prev_in", "_prev_max", "_prev")
-    flagged = flagged.withColumn(
-        "_own_start",
-        F.max(F.when(F.col("_start"), F.col("t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    by_bucket = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    session_of = starts.select(
+        "user_id", "b", F.last(F.when(F.col("_start"), F.col("b_min")), ignorenulls=True).over(by_bucket).alias("_session")
     )
-    per_bucket = flagged.groupBy("user_id", "b").agg(F.max(F.when(F.col("_start"), F.col("t"))).alias("_last_start"))
-    carried = per_bucket.select(
-        "user_id",
-        "b",
-        F.last("_last_start", ignorenulls=True)
-        .over(Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    sessions = flagged.join(carried, ["user_id", "b"]).withColumn(
-        "_session", F.coalesce("_own_start", "_carry")
-    )
-    return sessions.groupBy("user_id", "_session").agg(
-        F.max("t").alias("_end"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("place_id").alias("places"),
-    ).select(
-        "user_id",
-        F.timestamp_micros("_session").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
-        "ratings",
-        "places",
+    return (
+        per_place.join(session_of, ["user_id", "b"])
+        .groupBy("user_id", "_session")
+        .agg(F.max("t_max").alias("_end"), F.sum("n").alias("ratings"), F.count_distinct("place_id").alias("places"))
+        .select(
+            "user_id",
+            F.timestamp_micros("_session").alias("session_start"),
+            F.timestamp_micros("_end").alias("session_end"),
+            F.col("ratings").cast("long").alias("ratings"),
+            "places",
+        )
     )
 
 
