@@ -242,6 +242,18 @@ def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFr
     return spark.read.parquet(version).select("section", "position", "label", "detail", "value", "extra")
 
 
+def read_report(spark: SparkSession, out: str, section: str | None = None) -> DataFrame:
+    """The current version of the report at ``out`` in long form, or one ``section`` of it.
+
+    Selecting a section reads only that section's folder (partition pruning);
+    a report that was never written is an error.
+    """
+    report = spark.read.parquet(latest_version(spark, out))
+    if section is not None:
+        report = report.where(F.col("section") == F.lit(section))
+    return report.select("section", "position", "label", "detail", "value", "extra")
+
+
 def export_report_json(spark: SparkSession, report: DataFrame, out: str) -> str:
     """Write the long-form report as JSON records (one per report row) as a new version of ``out``.
 

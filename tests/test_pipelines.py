@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from placecraft.plans import jobs
-from placecraft.plans.pipelines import analytics_report, prepare_datasets, prepared_table, run_all_stages
+from placecraft.plans.pipelines import analytics_report, prepare_datasets, prepared_table, read_report, run_all_stages
 from placecraft.sources.versioned import latest_version
 
 
@@ -45,3 +45,7 @@ def test_report_sections(spark, sf001, scratch):
     assert sections["district_distribution"] <= 15 and sections["tag_frequency"] <= 15
     assert 1 <= sections["cluster_labels"] <= 4
     assert sections["clusters"] == sections["district_summary"]
+
+    stored = read_report(spark, f"{scratch}/report", "district_summary")
+    assert stored.count() == sections["district_summary"]
+    assert "PartitionFilters: [isnotnull(section" in stored._jdf.queryExecution().executedPlan().toString()
