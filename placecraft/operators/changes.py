@@ -132,6 +132,11 @@ FROM merged
 """
 
 
+def catalogue_as_of_sql(as_of_utc: str) -> str:
+    """Reference SQL of the catalogue at ``as_of_utc`` (``YYYY-MM-DD HH:MM:SS``, UTC)."""
+    return _merged_catalogue_sql(f"changed_at <= TIMESTAMPTZ '{as_of_utc}+00'")
+
+
 MERGED_CATALOGUE_SQL = _merged_catalogue_sql("TRUE")
 
-CATALOGUE_AS_OF_MID_YEAR_SQL = _merged_catalogue_sql("changed_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'")
+CATALOGUE_AS_OF_MID_YEAR_SQL = catalogue_as_of_sql("2026-07-01 00:00:00")

@@ -1,5 +1,7 @@
 """Change-feed merge: any batching and any restart give the same catalogue."""
 
+import pytest
+
 from placecraft.operators import changes as ch
 from placecraft.plans import jobs
 from placecraft.plans.incremental import apply_changes_incrementally
@@ -33,3 +35,12 @@ def test_as_of_before_every_change_is_the_clean_catalogue(spark, sf001):
     feed = read_table(spark, sf001, "listing_changes")
     early = ch.catalogue_as_of(listings, feed, "2000-01-01T00:00:00Z")
     assert sorted(map(repr, early.collect())) == sorted(map(repr, jobs.cleaned(spark, sf001).collect()))
+
+
+@pytest.mark.parametrize("as_of", ["2025-12-31 00:00:00", "2026-04-15 12:30:00", "2027-02-01 00:00:00"])
+def test_as_of_matches_sql_at_several_times(spark, sf001, as_of):
+    listings = jobs.listings(spark, sf001)
+    feed = read_table(spark, sf001, "listing_changes")
+    got = ch.catalogue_as_of(listings, feed, as_of.replace(" ", "T") + "Z")
+    equal, a, b = same_rows(got, ch.catalogue_as_of_sql(as_of), sf001)
+    assert equal, (list(a.items())[:3], list(b.items())[:3])
