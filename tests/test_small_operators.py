@@ -35,3 +35,12 @@ def test_report_json_export(spark, scratch):
     back = spark.read.schema(report.schema).json(path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
     assert all("extra" in line for line in spark.read.text(path).toPandas()["value"])
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from placecraft.__main__ import available_jobs, main
+    from placecraft.sources.versioned import latest_version
+
+    assert "district_summary" in available_jobs() and "cleaned" not in available_jobs()
+    main(["district_summary", sf001, "--out", f"{scratch}/summary"])
+    assert spark.read.parquet(latest_version(spark, f"{scratch}/summary")).count() > 0
