@@ -36,7 +36,9 @@ def district_features(places: DataFrame) -> DataFrame:
 def stand_in_assignment(places: DataFrame, k: int = 4) -> DataFrame:
     """Fixed assignment: a district's zero-based position in code-point order, modulo ``k``."""
     districts = places.select("district").distinct()
-    numbered = number_rows(districts, [F.col("district").asc()], id_col="_rank", start=0, id_type="long")
+    numbered = number_rows(
+        districts, [F.col("district").asc()], id_col="_rank", start=0, id_type="long", materialize=False
+    )
     return numbered.select("district", (F.col("_rank") % F.lit(k)).cast("int").alias("prediction"))
 
 

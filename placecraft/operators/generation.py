@@ -22,7 +22,7 @@ MAX_WEIGHT = 7
 
 def _indexed_domain(places: DataFrame, col: str) -> tuple[DataFrame, int]:
     values = places.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    numbered = number_rows(values, [F.col("value").asc()], id_col="idx", start=0, id_type="long")
+    numbered = number_rows(values, [F.col("value").asc()], id_col="idx", start=0, id_type="long", materialize=False)
     return numbered, numbered.count()
 
 

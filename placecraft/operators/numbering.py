@@ -29,14 +29,19 @@ def number_rows(
     id_col: str = "id",
     start: int = 1,
     id_type: str = "int",
+    materialize: bool = True,
 ) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... following ``order`` (which must be a total order)."""
+    """Add ``id_col`` = start, start+1, ... following ``order`` (which must be a total order).
+
+    Range bounds are found by sampling the input, which runs it; with
+    ``materialize`` the input is checkpointed first so that an expensive
+    plan runs once, not for the sample and again for the shuffle.  Callers
+    numbering a small aggregate pass ``materialize=False``: running it twice
+    is cheaper than writing it.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # Range bounds are found by sampling the input, which runs it; the input
-    # is materialised first so that its plan runs once, not for the sample
-    # and again for the shuffle.
-    source = df.checkpoint(eager=True)
+    source = df.checkpoint(eager=True) if materialize else df
     ranged = source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     located = ranged.select(
         "*",
@@ -69,7 +74,9 @@ def rank_within(
     number is then subtracted.  The per-group minimum is a partial aggregate,
     so a very large group costs no more than a small one.
     """
-    numbered = number_rows(df, [F.col(group_col).asc_nulls_first(), *order], id_col="_gid", id_type="long")
+    numbered = number_rows(
+        df, [F.col(group_col).asc_nulls_first(), *order], id_col="_gid", id_type="long", materialize=False
+    )
     firsts = numbered.groupBy(group_col).agg(F.min("_gid").alias("_first"))
     return (
         numbered.join(firsts, numbered[group_col].eqNullSafe(firsts[group_col]))

@@ -16,7 +16,7 @@ from placecraft.operators.numbering import number_rows
 
 
 def _ranked(counts: DataFrame, order, value_cols: list[str], count_col: str = "places") -> DataFrame:
-    numbered = number_rows(counts, order, id_col="position")
+    numbered = number_rows(counts, order, id_col="position", materialize=False)
     return numbered.select("position", *value_cols, count_col)
 
 
@@ -117,7 +117,9 @@ def district_summary(places: DataFrame) -> DataFrame:
         F.col("_best.type").alias("dominant_type"),
         F.col("grade_a_count").cast("long").alias("grade_a_count"),
     )
-    numbered = number_rows(summary, [F.desc("total"), F.col("district").asc_nulls_last()], id_col="position")
+    numbered = number_rows(
+        summary, [F.desc("total"), F.col("district").asc_nulls_last()], id_col="position", materialize=False
+    )
     return numbered.select("position", "district", "total", "dominant_type", "grade_a_count")
 
 
