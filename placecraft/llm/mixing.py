@@ -23,6 +23,8 @@ from placecraft.session import ensure_checkpoint_dir
 
 _STEPS = 32
 _BLOCK_DOCUMENTS = 1_000
+#: So many sources are sent to every task; more are joined by a shuffle.
+_BROADCAST_SOURCES = 50_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -100,7 +102,11 @@ def mix_sources(
     found = totals.where("tokens > 0").agg(F.sum(raised), F.max(F.col("tokens") / raised)).first()
     norm, need = (found[0] or 1.0), (found[1] or 0.0)
     spend = float(budget) if budget is not None else norm * need
-    blocks = max(1, (totals.agg(F.sum("n")).first()[0] or 0) // _BLOCK_DOCUMENTS)
+    sources, rows = totals.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = max(1, rows // _BLOCK_DOCUMENTS)
+
+    def by_source(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if sources <= _BROADCAST_SOURCES else table
 
     repeats = F.when(F.col("tokens") > 0, F.round(raised / norm * spend / F.col("tokens"), 9)).otherwise(F.lit(1.0))
     quotas = totals.select(
@@ -115,7 +121,7 @@ def mix_sources(
         return F.xxhash64(F.lit(seed), epoch, block), F.xxhash64(F.lit(seed), epoch, F.col("id"), F.lit(1))
 
     # The last epoch of each source: the block where its budget ends, and the last document taken there.
-    last = thin.join(quotas, "src").withColumn("block", block)
+    last = thin.join(by_source(quotas), "src").withColumn("block", block)
     block_order, row_order = order(F.col("whole"), F.col("block"))
     last = last.select("src", "tokens", "rest", block_order.alias("block_order"), row_order.alias("row_order"))
     so_far = Window.partitionBy("src").orderBy("block_order")
@@ -138,13 +144,13 @@ def mix_sources(
     )
     plan = quotas.join(ends.drop("left"), "src", "left").join(cuts, "src", "left")
 
-    rows = documents.select(
+    full = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
         F.col(id_col).alias("id"),
         F.struct(F.col(source_col).alias("name")).alias("src"),
         tokens.alias("mix_tokens"),
     )
-    drawn = rows.join(plan, "src").withColumn("block", block)
+    drawn = full.join(by_source(plan), "src").withColumn("block", block)
     drawn = drawn.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("whole"))))
     block_order, row_order = order(F.col("mix_epoch"), F.col("block"))
     drawn = drawn.withColumn("mix_block", block_order).withColumn("mix_order", row_order)
