@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from placecraft.plans import jobs
 from placecraft.sources.versioned import write_version
 
-HELPERS = {"listings", "cleaned", "ratings", "users", "valid", "fitted"}
+HELPERS = {"listings", "cleaned", "unnumbered", "ratings", "users", "checked", "valid", "fitted"}
 
 
 def available_jobs() -> dict:

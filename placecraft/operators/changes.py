@@ -62,21 +62,18 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(latest.alias("_l")).select(*KEY, *[F.col("_l." + c).alias(c) for c in payload])
 
 
-def merge_changes(state: DataFrame, changes: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """New merge state: per key, the row with the greatest version among state and changes.
 
-    A batch names few keys compared with the catalogue.  When their counted
-    number is within ``broadcast_limit`` they are broadcast: places they do
-    not name pass through without any shuffle, and only the named keys are
-    grouped.  Otherwise state and changes are grouped together by key.  The
-    grouping aggregate is partial on the map side, so a key changed many
-    times costs one row per task before the shuffle.
+    A batch names few keys compared with the catalogue, and only the places
+    it names are grouped with their changes; the others pass through.
+    Adaptive execution sends the named keys to every task when their measured
+    size allows.  The grouping aggregate is partial on the map side, so a key
+    changed many times costs one row per task before the shuffle.
     """
     incoming = change_rows(changes).select(*STATE_COLUMNS)
     keys = incoming.select(*KEY).distinct()
-    if keys.count() > broadcast_limit:
-        return _latest_per_key(state.select(*STATE_COLUMNS).unionByName(incoming))
-    named = F.broadcast(keys.withColumnRenamed("name", "_n").withColumnRenamed("address", "_a"))
+    named = keys.withColumnRenamed("name", "_n").withColumnRenamed("address", "_a")
     on = state["name"].eqNullSafe(named["_n"]) & state["address"].eqNullSafe(named["_a"])
     untouched = state.join(named, on, "left_anti").select(*STATE_COLUMNS)
     touched = state.join(named, on, "left_semi").select(*STATE_COLUMNS)

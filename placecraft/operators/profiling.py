@@ -9,12 +9,28 @@ per-task top-N followed by a merge of N rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placecraft.operators.numbering import number_rows
 
 
+def tally(places: DataFrame) -> DataFrame:
+    """Places by (district, type, grade), counted in ``tallied``.
+
+    Profiles by these columns take the catalogue or its tally; the tally is
+    small, so many profiles cost one scan.
+    """
+    return places.groupBy("district", "type", "grade").agg(F.count(F.lit(1)).alias("tallied"))
+
+
+def rows_of(df: DataFrame, which: Column | None = None) -> Column:
+    """How many places ``df`` stands for, or those of them that meet ``which``."""
+    each = F.col("tallied") if "tallied" in df.columns else F.lit(1)
+    total = F.sum(each if which is None else F.when(which, each).otherwise(F.lit(0)))
+    return F.coalesce(total, F.lit(0)).cast("long")
+
+
 def _ranked(counts: DataFrame, order, value_cols: list[str], count_col: str = "places") -> DataFrame:
     numbered = number_rows(counts, order, id_col="position", materialize=False)
     return numbered.select("position", *value_cols, count_col)
@@ -22,19 +38,19 @@ def _ranked(counts: DataFrame, order, value_cols: list[str], count_col: str = "p
 
 def type_distribution(places: DataFrame) -> DataFrame:
     """Places per type (NULL type its own group), largest first, ties by type, NULL last."""
-    counts = places.groupBy("type").agg(F.count(F.lit(1)).alias("places"))
+    counts = places.groupBy("type").agg(rows_of(places).alias("places"))
     return _ranked(counts, [F.desc("places"), F.col("type").asc_nulls_last()], ["type"])
 
 
 def grade_distribution(places: DataFrame) -> DataFrame:
     """Places per grade, largest first, ties by grade."""
-    counts = places.groupBy("grade").agg(F.count(F.lit(1)).alias("places"))
+    counts = places.groupBy("grade").agg(rows_of(places).alias("places"))
     return _ranked(counts, [F.desc("places"), F.col("grade").asc_nulls_last()], ["grade"])
 
 
 def grade_by_type(places: DataFrame) -> DataFrame:
     """Counts of observed (type, grade) pairs, by type, then count descending, then grade."""
-    counts = places.groupBy("type", "grade").agg(F.count(F.lit(1)).alias("places"))
+    counts = places.groupBy("type", "grade").agg(rows_of(places).alias("places"))
     order = [F.col("type").asc_nulls_last(), F.desc("places"), F.col("grade").asc_nulls_last()]
     return _ranked(counts, order, ["type", "grade"])
 
@@ -42,7 +58,7 @@ def grade_by_type(places: DataFrame) -> DataFrame:
 def top_counts(df: DataFrame, col: str, top_n: int, label: str | None = None) -> DataFrame:
     """The ``top_n`` most frequent values of ``col``, ties by value, with a 1-based position."""
     label = label or col
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("places"))
+    counts = df.groupBy(col).agg(rows_of(df).alias("places"))
     top = counts.orderBy(F.desc("places"), F.col(col).asc_nulls_last()).limit(top_n)
     # The top list holds at most top_n rows, so ranking it in one window is bounded.
     from pyspark.sql import Window
@@ -67,16 +83,16 @@ def tag_frequency(places: DataFrame, top_n: int = 15) -> DataFrame:
 def district_type_counts(places: DataFrame) -> DataFrame:
     """Places and grade-A places per observed (district, type) pair."""
     return places.groupBy("district", "type").agg(
-        F.count(F.lit(1)).alias("places"),
-        F.count_if(F.col("grade") == F.lit("A")).alias("grade_a"),
+        rows_of(places).alias("places"),
+        rows_of(places, F.col("grade") == F.lit("A")).alias("grade_a"),
     )
 
 
 def district_grade_counts(places: DataFrame) -> DataFrame:
     """Total and grade-A places per district (grade exactly ``A``)."""
     return places.groupBy("district").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("grade") == F.lit("A")).alias("grade_a_count"),
+        rows_of(places).alias("total"),
+        rows_of(places, F.col("grade") == F.lit("A")).alias("grade_a_count"),
     )
 
 
@@ -131,7 +147,7 @@ def district_profile(places: DataFrame) -> DataFrame:
     is under the broadcast threshold and uses a partitioned product
     otherwise.
     """
-    observed = places.groupBy("district", "type").agg(F.count(F.lit(1)).alias("places")).alias("o")
+    observed = places.groupBy("district", "type").agg(rows_of(places).alias("places")).alias("o")
     districts = observed.select(F.col("district").alias("g_district")).distinct()
     types = observed.select(F.col("type").alias("g_type")).distinct()
     grid = districts.crossJoin(types)
@@ -149,7 +165,7 @@ def district_profile(places: DataFrame) -> DataFrame:
 
 def headline_kpis(places: DataFrame) -> DataFrame:
     """One row: places, districts, and the top type with its count."""
-    per_type = places.groupBy("type").agg(F.count(F.lit(1)).alias("places"))
+    per_type = places.groupBy("type").agg(rows_of(places).alias("places"))
     top = per_type.agg(
         F.sum("places").cast("long").alias("n_places"),
         F.min(

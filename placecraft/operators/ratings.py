@@ -30,6 +30,11 @@ def dedupe_rating_events(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def checked_ratings(ratings: DataFrame) -> DataFrame:
+    """Rows that pass every rating check, copies included: enough for distinct values and bounds, and no shuffle."""
+    return ratings.where(is_valid(F.col("place_id"), F.col("rating"))).select(*RATING_COLUMNS)
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Distinct rows that pass every rating check (re-delivered copies once).
 
@@ -38,8 +43,7 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     (user, place) pairs then runs without another shuffle, and the hot place
     is spread over its raters.
     """
-    checked = ratings.where(is_valid(F.col("place_id"), F.col("rating"))).select(*RATING_COLUMNS)
-    return checked.repartition("place_id", "user_id").dropDuplicates()
+    return checked_ratings(ratings).repartition("place_id", "user_id").dropDuplicates()
 
 
 def user_preference_rows(users: DataFrame) -> DataFrame:
@@ -147,11 +151,10 @@ def rating_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("t").alias("t_min"), F.max("t").alias("t_max")
     )
     buckets = per_place.groupBy("user_id", "b").agg(F.min("t_min").alias("b_min"), F.max("t_max").alias("b_max"))
-    previous = buckets.select("user_id", (F.col("b") + 1).alias("b"), F.col("b_max").alias("prev_max"))
-    starts = buckets.join(previous, ["user_id", "b"], "left").withColumn(
-        "_start", F.col("prev_max").isNull() | ((F.col("b_min") - F.col("prev_max")) > F.lit(gap_us))
-    )
-    by_bucket = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    in_time = Window.partitionBy("user_id").orderBy("b")
+    previous = F.lag("b_max").over(in_time)
+    starts = buckets.withColumn("_start", previous.isNull() | (F.col("b_min") - previous > F.lit(gap_us)))
+    by_bucket = in_time.rowsBetween(Window.unboundedPreceding, 0)
     session_of = starts.select(
         "user_id", "b", F.last(F.when(F.col("_start"), F.col("b_min")), ignorenulls=True).over(by_bucket).alias("_session")
     )
@@ -186,25 +189,15 @@ def weekly_rating_windows(valid: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def approx_distinct_raters(valid: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Distinct raters per place: a HyperLogLog++ estimate, exact for small places.
+def approx_distinct_raters(checked: DataFrame, lg_size: int = 12) -> DataFrame:
+    """Distinct raters per place, estimated by one HyperLogLog sketch of 2**``lg_size`` registers each.
 
-    A sketch of a few raters can be off by one, which is a large relative
-    error, so places whose estimate is below ``exact_below`` are counted
-    exactly.  Only those places' rows take the exact path (a semi join on
-    the small-place list, which adaptive execution broadcasts when its
-    measured size allows and otherwise splits for skew), so the hot place is
-    not shuffled row by row; large places keep the sketch, whose relative
-    error at these sizes is about ``rsd``.
+    Copies of a rating do not change a sketch, so the rows need no
+    de-duplication, and only sketches are shuffled.  Small counts are exact;
+    the relative error of large ones is about 1.6% at the default size.
     """
-    est = valid.groupBy("place_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select("place_id")
-    exact = valid.join(small, "place_id", "left_semi").groupBy("place_id").agg(
-        F.count_distinct("user_id").alias("_exact")
-    )
-    return est.join(exact, "place_id", "left").select(
-        "place_id", F.coalesce("_exact", "_est").cast("long").alias("raters_estimate")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_size)))
+    return checked.groupBy("place_id").agg(sketch.cast("long").alias("raters_estimate"))
 
 
 def rating_quantiles(valid: DataFrame, places: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
@@ -257,14 +250,23 @@ def list_recommended_users(valid: DataFrame) -> DataFrame:
 
 
 def lookup_outcomes(lookups: DataFrame, valid: DataFrame) -> DataFrame:
-    """Lookups per UTC day that found recommendations, found none, or named no user."""
-    has_recs = raters(valid).select("user_id", F.lit(True).alias("_has"))
-    joined = lookups.join(has_recs, "user_id", "left")
-    return joined.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("lookups"),
-        F.count_if(F.col("_has").isNotNull()).alias("found"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("_has").isNull()).alias("not_found"),
-        F.count_if(F.col("user_id").isNull()).alias("no_user"),
+    """Lookups per UTC day that found recommendations, found none, or named no user.
+
+    Lookups are counted by user and day first, so a user asked for very often
+    is one row a day when the users with recommendations are joined.
+    """
+    asked = lookups.groupBy("user_id", utc_day(F.col("requested_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    joined = asked.join(raters(valid).withColumn("_has", F.lit(True)), "user_id", "left")
+
+    def total(which) -> F.Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(F.lit(0)))
+
+    named = F.col("user_id").isNotNull()
+    return joined.groupBy("day").agg(
+        F.sum("n").alias("lookups"),
+        total(F.col("_has").isNotNull()).alias("found"),
+        total(named & F.col("_has").isNull()).alias("not_found"),
+        total(~named).alias("no_user"),
     )
 
 

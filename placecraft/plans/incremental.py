@@ -46,6 +46,9 @@ def apply_changes_incrementally(
 ) -> DataFrame:
     """Merge pending changes in ``change_id`` ranges of ``batch_ids`` and publish the catalogue.
 
+    Each range starts at the lowest pending id, whatever its sign, so gaps
+    between ids cost nothing.
+
     ``max_batches`` stops early (as a crash would); calling again resumes at
     the first uncommitted range.
     """
@@ -53,13 +56,16 @@ def apply_changes_incrementally(
     if commit is None:
         state_path = f"{state_dir}/state-{uuid.uuid4().hex[:12]}"
         initial_state(listings).write.mode("errorifexists").parquet(state_path)
-        _append_commit(spark, state_dir, 0, state_path, -1)
+        _append_commit(spark, state_dir, 0, state_path, None)
         commit = _last_commit(spark, state_dir)
-    top = changes.agg(F.max("change_id")).collect()[0][0]
     done = 0
-    while top is not None and commit.high_water < top and (max_batches is None or done < max_batches):
-        low, high = commit.high_water, commit.high_water + batch_ids
-        batch = changes.where((F.col("change_id") > F.lit(low)) & (F.col("change_id") <= F.lit(high)))
+    while max_batches is None or done < max_batches:
+        pending = changes if commit.high_water is None else changes.where(F.col("change_id") > F.lit(commit.high_water))
+        low = pending.agg(F.min("change_id")).first()[0]
+        if low is None:
+            break
+        high = low + batch_ids - 1
+        batch = pending.where(F.col("change_id") <= F.lit(high))
         state = spark.read.parquet(commit.path)
         new_path = f"{state_dir}/state-{uuid.uuid4().hex[:12]}"
         merge_changes(state, batch).write.mode("errorifexists").parquet(new_path)
@@ -69,6 +75,6 @@ def apply_changes_incrementally(
     return publish(spark.read.parquet(commit.path))
 
 
-def _append_commit(spark: SparkSession, state_dir: str, version: int, path: str, high_water: int) -> None:
+def _append_commit(spark: SparkSession, state_dir: str, version: int, path: str, high_water: int | None) -> None:
     row = spark.createDataFrame([(version, path, high_water)], COMMIT_LOG)
     row.coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")

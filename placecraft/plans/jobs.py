@@ -18,7 +18,7 @@ from placecraft.operators import ratings as rt
 from placecraft.operators import serving as srv
 from placecraft.functions.text import city_from_address, place_tags
 from placecraft.session import fresh_dir
-from placecraft.sources.tables import read_table
+from placecraft.sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- catalogue
@@ -29,27 +29,14 @@ def listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "listings")
 
 
-# Cleaned catalogues already written in this Spark application, by input.
-_WRITTEN_CATALOGUES: dict[tuple, str] = {}
-
-
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned catalogue of the listings in ``base_dir``.
+    """The cleaned catalogue of the listings in ``base_dir``, with place ids."""
+    return cat.clean_places(listings(spark, base_dir))
 
-    Most jobs start from it, so it is written once per Spark application and
-    set of input files, below the shared work folder, and later jobs read
-    the written table instead of cleaning and numbering again.
-    """
-    raw = listings(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted(raw.inputFiles())))
-    path = _WRITTEN_CATALOGUES.get(key)
-    if path is None:
-        from placecraft.plans.pipelines import write_clean_places
 
-        path = fresh_dir(spark, "catalogue")
-        write_clean_places(raw, path)
-        _WRITTEN_CATALOGUES[key] = path
-    return spark.read.parquet(path)
+def unnumbered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned catalogue without ids, for profiles that need none: no sort and no numbering."""
+    return cat.clean_places_unnumbered(listings(spark, base_dir))
 
 
 def derive_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,13 +72,18 @@ def listing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the catalogue, write the places table (logging raw and clean counts), return the table."""
-    return cleaned(spark, base_dir)
+    """Clean the catalogue, write the places table, print the raw and cleaned row counts, return the table."""
+    from placecraft.plans.pipelines import write_clean_places
+
+    out = fresh_dir(spark, "catalogue")
+    counts = write_clean_places(listings(spark, base_dir), out)
+    print(f"catalogue: {counts['raw_rows']} raw rows, {counts['clean_rows']} cleaned places")
+    return spark.read.parquet(out)
 
 
 def distinct_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct districts and types of the cleaned catalogue, numbered per domain."""
-    return cat.distinct_domains(cleaned(spark, base_dir))
+    return cat.distinct_domains(unnumbered(spark, base_dir))
 
 
 def place_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,57 +96,57 @@ def place_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned places per type, largest first."""
-    return prof.type_distribution(cleaned(spark, base_dir))
+    return prof.type_distribution(unnumbered(spark, base_dir))
 
 
 def grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned places per grade, largest first."""
-    return prof.grade_distribution(cleaned(spark, base_dir))
+    return prof.grade_distribution(unnumbered(spark, base_dir))
 
 
 def district_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 districts with the most cleaned places."""
-    return prof.district_distribution(cleaned(spark, base_dir))
+    return prof.district_distribution(unnumbered(spark, base_dir))
 
 
 def grade_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned places per observed (type, grade) pair."""
-    return prof.grade_by_type(cleaned(spark, base_dir))
+    return prof.grade_by_type(unnumbered(spark, base_dir))
 
 
 def tag_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 tags carried by the most cleaned places."""
-    return prof.tag_frequency(cleaned(spark, base_dir))
+    return prof.tag_frequency(unnumbered(spark, base_dir))
 
 
 def district_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All places and grade-A places per district."""
-    return prof.district_grade_counts(cleaned(spark, base_dir))
+    return prof.district_grade_counts(unnumbered(spark, base_dir))
 
 
 def dominant_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most frequent place type of each district."""
-    return prof.dominant_type(cleaned(spark, base_dir))
+    return prof.dominant_type(unnumbered(spark, base_dir))
 
 
 def district_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total, dominant type and grade-A count per district, largest first."""
-    return prof.district_summary(cleaned(spark, base_dir))
+    return prof.district_summary(unnumbered(spark, base_dir))
 
 
 def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """District-by-type count matrix in long form, zeros included."""
-    return prof.district_profile(cleaned(spark, base_dir))
+    return prof.district_profile(unnumbered(spark, base_dir))
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places, districts and the top type with its count, in one row."""
-    return prof.headline_kpis(cleaned(spark, base_dir))
+    return prof.headline_kpis(unnumbered(spark, base_dir))
 
 
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label and value series for the type, tag and district charts."""
-    return prof.chart_series(cleaned(spark, base_dir))
+    return prof.chart_series(unnumbered(spark, base_dir))
 
 
 # ---------------------------------------------------------------- ratings
@@ -170,6 +162,11 @@ def users(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "users")
 
 
+def checked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating rows that pass every check, copies included."""
+    return rt.checked_ratings(ratings(spark, base_dir))
+
+
 def valid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct rating rows that pass every check."""
     return rt.valid_ratings(ratings(spark, base_dir))
@@ -204,7 +201,7 @@ def rater_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid rating rows whose user or place is unknown, with the reason."""
-    n_places = cleaned(spark, base_dir).count()
+    n_places = cat.survivor_keys(listings(spark, base_dir)).count()
     return rt.orphan_ratings(valid(spark, base_dir), users(spark, base_dir), n_places)
 
 
@@ -224,8 +221,8 @@ def weekly_rating_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct raters per place, exact for small places."""
-    return rt.approx_distinct_raters(valid(spark, base_dir))
+    """Estimated distinct raters per place."""
+    return rt.approx_distinct_raters(checked(spark, base_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,12 +237,12 @@ def approx_popular_places(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def list_recommended_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who have recommendations, numbered in id order."""
-    return rt.list_recommended_users(valid(spark, base_dir))
+    return rt.list_recommended_users(checked(spark, base_dir))
 
 
 def lookup_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookups per day that found recommendations, found none or named no user."""
-    return rt.lookup_outcomes(read_table(spark, base_dir, "lookups"), valid(spark, base_dir))
+    return rt.lookup_outcomes(read_table(spark, base_dir, "lookups"), checked(spark, base_dir))
 
 
 def affinity_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,13 +316,13 @@ def district_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """District-by-type counts standardised per type (the clustering input)."""
     from placecraft.operators.clustering import district_features as features
 
-    return features(cleaned(spark, base_dir))
+    return features(unnumbered(spark, base_dir))
 
 
 def _stand_in(spark: SparkSession, base_dir: str):
     from placecraft.operators import clustering as cl
 
-    places = cleaned(spark, base_dir)
+    places = unnumbered(spark, base_dir)
     return cl.district_features(places), cl.stand_in_assignment(places)
 
 
@@ -357,7 +354,7 @@ def cluster_districts(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-Means clusters of districts by type mix, with labels."""
     from placecraft.operators.clustering import cluster_districts as clusters
 
-    return clusters(cleaned(spark, base_dir))
+    return clusters(unnumbered(spark, base_dir))
 
 
 # ---------------------------------------------------------------- generation
@@ -367,7 +364,7 @@ def generate_users(spark: SparkSession, base_dir: str, n_users: int = 300, seed:
     """Synthetic users drawn from the cleaned catalogue's districts and types."""
     from placecraft.operators.generation import generate_users as gen
 
-    return gen(cleaned(spark, base_dir), n_users, seed)
+    return gen(unnumbered(spark, base_dir), n_users, seed)
 
 
 def _given_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,23 +396,11 @@ def prepare_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- recommendation
 
 
-# Recommenders already fitted in this Spark application, by rating input.
-_FITTED: dict[tuple, tuple] = {}
-
-
 def fitted(spark: SparkSession, base_dir: str):
-    """ALS fitted on the valid ratings of ``base_dir``: (model, user id map, place id map).
-
-    Fitting is the expensive step, so one fit per Spark application and set
-    of rating files serves the factor table, the flat top N and the records.
-    """
+    """ALS fitted on the valid ratings of ``base_dir``: (model, user id map, place id map)."""
     from placecraft.operators import recommend as rc
 
-    raw = ratings(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted(raw.inputFiles())))
-    if key not in _FITTED:
-        _FITTED[key] = rc.fit_recommender(rt.valid_ratings(raw))
-    return _FITTED[key]
+    return rc.fit_recommender(valid(spark, base_dir), seen=checked(spark, base_dir))
 
 
 def train_als(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -463,6 +448,14 @@ def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01
 
 # ---------------------------------------------------------------- streams and pipelines
 
+#: Files that a stream takes in one micro-batch.
+FILES_PER_BATCH = 200
+
+
+def _table_pattern(base_dir: str, name: str) -> str:
+    # A stream reads a folder; written as a pattern, the path may also name a single file.
+    return table_path(base_dir, name)[:-1] + "[t]"
+
 
 def ingest_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid, de-duplicated ratings appended exactly once by a stream."""
@@ -470,7 +463,7 @@ def ingest_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = fresh_dir(spark, "ratings-ingest")
     return ingest_ratings(
-        spark, base_dir, f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoints", file_glob="ratings.parquet"
+        spark, _table_pattern(base_dir, "ratings"), f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoint", FILES_PER_BATCH
     )
 
 
@@ -479,7 +472,9 @@ def daily_place_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from placecraft.streaming.ratings_stream import daily_place_ratings
 
     run = fresh_dir(spark, "daily-place-ratings")
-    return daily_place_ratings(spark, base_dir, f"{run}/out", f"{run}/checkpoint", file_glob="ratings.parquet")
+    return daily_place_ratings(
+        spark, _table_pattern(base_dir, "ratings"), f"{run}/out", f"{run}/checkpoint", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:

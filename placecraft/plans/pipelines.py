@@ -179,19 +179,21 @@ def report_sections(spark: SparkSession, places: DataFrame) -> dict[str, DataFra
     from placecraft.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    # The matrix feeds the fit, the labels and the cost: materialise it once.
-    features = cl.district_features(places).checkpoint(eager=True)
+    # All sections but the tags follow from the counts by district, type and grade.
+    tally = prof.tally(places).checkpoint(eager=True)
+    features = cl.district_features(tally).checkpoint(eager=True)
     _, assigned = cl.fit_district_clusters(features)
     assignment = assigned.select("district", "prediction")
     labels = cl.cluster_labels(features, assignment)
     return {
-        "n_places": places.agg(F.count(F.lit(1)).alias("n_places")),
-        "type_distribution": prof.type_distribution(places),
-        "district_distribution": prof.district_distribution(places),
-        "grade_distribution": prof.grade_distribution(places),
-        "grade_by_type": prof.grade_by_type(places),
+        "n_places": tally.agg(F.coalesce(F.sum("tallied"), F.lit(0)).alias("n_places")),
+        "type_distribution": prof.type_distribution(tally),
+        "district_distribution": prof.district_distribution(tally),
+        "grade_distribution": prof.grade_distribution(tally),
+        "grade_by_type": prof.grade_by_type(tally),
         "tag_frequency": prof.tag_frequency(places),
-        "district_summary": prof.district_summary(places),
+        "district_summary": prof.district_summary(tally),
+        "district_profile": prof.district_profile(tally),
         "cluster_labels": labels,
         "clusters": cl.label_districts(assignment, labels),
         "training_cost": cl.clustering_cost(features, assignment),
@@ -208,6 +210,7 @@ def _as_report_rows(name: str, df: DataFrame) -> DataFrame:
         "grade_by_type": (F.col("type"), F.col("grade"), F.col("places"), F.lit(None)),
         "tag_frequency": (F.col("tag"), F.lit(None), F.col("places"), F.lit(None)),
         "district_summary": (F.col("district"), F.col("dominant_type"), F.col("total"), F.col("grade_a_count")),
+        "district_profile": (F.col("district"), F.col("type"), F.col("places"), F.lit(None)),
         "cluster_labels": (F.col("cluster_label"), F.lit(None), F.col("prediction"), F.lit(None)),
         "clusters": (F.col("district"), F.col("cluster_label"), F.col("prediction"), F.lit(None)),
         "training_cost": (F.lit(None), F.lit(None), F.col("cost"), F.lit(None)),
@@ -229,7 +232,7 @@ def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFr
     All sections are stacked into the long form ``(section, position,
     label, detail, value, extra)`` and written in one job, partitioned by
     section, so each section is its own folder and the report is never one
-    giant row.
+    giant row.  The same rows are written as JSON records to ``out`` + "-json".
     """
     sections = report_sections(spark, places)
     long = None
@@ -239,7 +242,9 @@ def analytics_report(spark: SparkSession, places: DataFrame, out: str) -> DataFr
     version = new_version_dir(out)
     long.write.mode("errorifexists").partitionBy("section").parquet(version)
     commit_version(spark, out, version)
-    return spark.read.parquet(version).select("section", "position", "label", "detail", "value", "extra")
+    report = read_report(spark, out)
+    export_report_json(spark, report, f"{out.rstrip('/')}-json")
+    return report
 
 
 def read_report(spark: SparkSession, out: str, section: str | None = None) -> DataFrame:
@@ -283,6 +288,8 @@ def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_afte
     ends the run after the named stage, as a crash would.  Returns one row
     per stage with whether it ran in this call or was already done.
     """
+    from placecraft.operators.recommend import fit_recommender
+
     _log_stage(spark, out, "run", "start")
     log = spark.read.parquet(f"{out}/_stages")
     done = {r.stage for r in log.where(F.col("event") == F.lit("done")).select("stage").distinct().collect()}
@@ -297,11 +304,9 @@ def run_all_stages(spark: SparkSession, listings: DataFrame, out: str, stop_afte
             elif stage == "analytics":
                 analytics_report(spark, prepared_table(spark, f"{out}/prepare", "places"), target)
             else:
-                ratings = prepared_table(spark, f"{out}/prepare", "ratings").select(
-                    "user_id", F.col("place_id").cast("long").alias("place_id"), "rating",
-                    F.lit(None).cast("timestamp").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"),
-                )
-                recommend_places(spark, ratings, prepared_table(spark, f"{out}/prepare", "places"), target)
+                # Prepared ratings are separate events, so rows that look alike all count.
+                fitted = fit_recommender(prepared_table(spark, f"{out}/prepare", "ratings"))
+                write_model_recommendations(spark, fitted, prepared_table(spark, f"{out}/prepare", "places"), target)
             _log_stage(spark, out, stage, "done")
             status.append((stage, "ran"))
         if stop_after == stage:

@@ -44,3 +44,15 @@ def test_as_of_matches_sql_at_several_times(spark, sf001, as_of):
     got = ch.catalogue_as_of(listings, feed, as_of.replace(" ", "T") + "Z")
     equal, a, b = same_rows(got, ch.catalogue_as_of_sql(as_of), sf001)
     assert equal, (list(a.items())[:3], list(b.items())[:3])
+
+
+@pytest.mark.parametrize("shift, stretch", [(-10_000_000, 1), (10_000_000, 1), (-50, 1_000_000)])
+def test_any_change_ids_match_one_shot(spark, sf001, scratch, shift, stretch):
+    listings = jobs.listings(spark, sf001)
+    feed = read_table(spark, sf001, "listing_changes")
+    moved = feed.withColumn("change_id", (feed["change_id"] + shift) * stretch)
+    state = f"{scratch}/state"
+    got = apply_changes_incrementally(spark, listings, moved, state, batch_ids=40 * stretch)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, ch.apply_listing_changes(listings, feed).collect()))
+    ids = moved.select("change_id").distinct().count()
+    assert spark.read.parquet(f"{state}/commits").count() <= ids // 20 + 2

@@ -33,16 +33,16 @@ Nuwara Eliya,1,3,1,0,0,1,0
 Polonnaruwa,1,2,1,1,1,0,0
 Ratnapura,1,3,0,0,3,2,0
 Trincomalee,1,2,1,0,0,3,1
-bogus_01,1,0,0,0,0,3,0
-bogus_02,1,0,0,0,0,2,0
-bogus_03,1,1,0,0,0,0,0
-bogus_04,1,0,0,0,0,1,0
-bogus_05,1,0,0,0,0,1,0
-bogus_06,1,0,0,0,0,1,0
-bogus_07,1,0,0,0,0,1,0
-bogus_08,1,0,0,0,0,1,0
-bogus_09,1,0,0,0,0,1,0
-bogus_10,1,0,0,0,0,1,0"""
+ COLOMBO 02",1,0,0,0,0,3,0
+Unrated,1,0,0,0,0,2,0
+ KIRIBATHGODA",1,1,0,0,0,0,0
+ KOTTE ROAD,1,0,0,0,0,1,0
+MAHALADUWA,1,0,0,0,0,1,0
+ COLOMBO 3",1,0,0,0,0,1,0
+ANDIAMBALAMA",1,0,0,0,0,1,0
+ JA ELA",1,0,0,0,0,1,0
+ ST. MICHAELS ROAD,1,0,0,0,0,1,0
+ COLOMBO 03",1,0,0,0,0,1,0"""
 
 
 def _golden(spark):

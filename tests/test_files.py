@@ -74,3 +74,17 @@ def test_delivered_csv_reads_into_listings(spark, scratch):
     places = {p.name: p for p in clean_places(listings).collect()}
     assert places['The "Palm" Cafe'].grade == "A" and places['The "Palm" Cafe'].city == "Ja-Ela"
     assert places["Sea Tours"].district == "Unknown"
+
+
+def test_delivered_rows_are_numbered_in_delivery_order(spark, scratch):
+    from placecraft.sources.files import read_listings_csv
+
+    import os
+
+    os.makedirs(f"{scratch}/delivered")
+    header = "Type,Name,Address,Grade,District,AGA Division,PS/MC/UC\n"
+    for number, rows in ((1, 3), (2, 500), (3, 40)):
+        with open(f"{scratch}/delivered/delivery-{number}.csv", "w") as out:
+            out.write(header + "".join(f"Restaurants,{number}-{i},Road,A,Galle,,\n" for i in range(rows)))
+    got = read_listings_csv(spark, f"{scratch}/delivered").orderBy("row_no").select("name").collect()
+    assert [r.name for r in got] == [f"{n}-{i}" for n, rows in ((1, 3), (2, 500), (3, 40)) for i in range(rows)]

@@ -15,6 +15,16 @@ def _places(spark, base):
     return jobs.cleaned(spark, base).cache()
 
 
+def _rating_law(weight):
+    """Mean and standard deviation of 2.5 + 0.4 w + 0.6 z in half stars from 1 to 5."""
+    stars = np.arange(1, 5.25, 0.5)
+    edges = [-math.inf, *(stars[:-1] + 0.25), math.inf]
+    below = [0.5 * (1 + math.erf((e - 2.5 - 0.4 * weight) / 0.6 / math.sqrt(2))) for e in edges]
+    chance = np.diff(below)
+    mean = float(chance @ stars)
+    return mean, math.sqrt(float(chance @ (stars - mean) ** 2))
+
+
 def test_users_distribution_and_determinism(spark, sf001):
     places = _places(spark, sf001)
     n = 3000
@@ -68,10 +78,29 @@ def test_interactions_and_ratings(spark, sf001):
     rows = ratings.collect()
     assert len(rows) == n
     assert all(1.0 <= r.rating <= 5.0 and r.rating * 2 == int(r.rating * 2) for r in rows)
-    joined = ratings.join(gen.sample_interactions(users, places, n, seed=3).select("user_id", "place_id", "weight"), ["user_id", "place_id"])
-    means = {r.weight: r.m for r in joined.groupBy("weight").agg(F.avg("rating").alias("m")).collect()}
-    ws = sorted(means)
-    assert means[ws[-1]] > means[ws[0]]
+
+    # Share of each weight: what an accepted candidate of the drawn users has, and 1 for the fallback.
+    expected = np.zeros(8)
+    for p in picks:
+        w = w_by_user[p.user_id]
+        missed = (1 - w.mean() / 7) ** 8
+        expected += (1 - missed) * np.bincount(w, weights=w, minlength=8) / w.sum()
+        expected[1] += missed
+    seen = Counter(p.weight for p in picks)
+    for weight in range(1, 8):
+        share = expected[weight] / n
+        assert abs(seen[weight] - n * share) <= 5 * math.sqrt(n * share * (1 - share)) + 1e-9, weight
+
+    # Mean rating of each weight, over pairs drawn once, against the rounded and clamped normal.
+    drawn = Counter((p.user_id, p.place_id) for p in picks)
+    weight_of = {(p.user_id, p.place_id): p.weight for p in picks}
+    by_weight = {}
+    for r in rows:
+        if drawn[r.user_id, r.place_id] == 1:
+            by_weight.setdefault(weight_of[r.user_id, r.place_id], []).append(r.rating)
+    for weight, values in by_weight.items():
+        mean, deviation = _rating_law(weight)
+        assert abs(np.mean(values) - mean) <= 5 * deviation / math.sqrt(len(values)), weight
 
 
 def test_ratings_do_not_depend_on_partitioning(spark, sf001):

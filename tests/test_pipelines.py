@@ -49,3 +49,27 @@ def test_report_sections(spark, sf001, scratch):
     stored = read_report(spark, f"{scratch}/report", "district_summary")
     assert stored.count() == sections["district_summary"]
     assert "PartitionFilters: [isnotnull(section" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replaced_input_is_read_again(spark, sf001, scratch):
+    source = spark.read.parquet(f"{sf001}/listings.parquet")
+    table = f"{scratch}/base/listings.parquet"
+    source.write.parquet(table)
+    before = jobs.clean_places(spark, f"{scratch}/base").count()
+    source.orderBy("row_no").limit(100).write.mode("overwrite").parquet(table)
+    after = jobs.clean_places(spark, f"{scratch}/base").count()
+    assert before > 100 >= after
+
+
+def test_report_sections_equal_their_own_queries(spark, sf001, scratch):
+    report = analytics_report(spark, jobs.cleaned(spark, sf001), f"{scratch}/report")
+    for section, job, columns in [
+        ("district_profile", jobs.district_profile, ("district", "type", "places")),
+        ("grade_by_type", jobs.grade_by_type, ("type", "grade", "places")),
+        ("district_summary", jobs.district_summary, ("district", "dominant_type", "total")),
+    ]:
+        got = report.where(F.col("section") == section).select("label", "detail", "value").collect()
+        want = [tuple(r[c] for c in columns) for r in job(spark, sf001).collect()]
+        assert sorted(map(repr, map(tuple, got))) == sorted(repr((a, b, float(n))) for a, b, n in want), section
+    stored = spark.read.json(latest_version(spark, f"{scratch}/report-json"))
+    assert stored.count() == report.count()

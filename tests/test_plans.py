@@ -6,7 +6,7 @@ import pytest
 
 from placecraft.plans import jobs
 
-HELPERS = {"listings", "cleaned", "ratings", "users", "valid", "fitted"}
+HELPERS = {"listings", "cleaned", "unnumbered", "ratings", "users", "checked", "valid", "fitted"}
 JOBS = [
     f for name, f in inspect.getmembers(jobs, inspect.isfunction)
     if f.__module__ == jobs.__name__ and not name.startswith("_") and name not in HELPERS

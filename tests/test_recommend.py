@@ -56,3 +56,27 @@ def test_ids_beyond_int_range_are_mapped(spark):
     assert all(r.place_id >= 5 * big for r in top)
     sides = {r.side for r in rc.factor_table(model, users, items).collect()}
     assert sides == {"user", "place"}
+
+
+def test_places_that_tie_exactly_go_by_id(spark, sf01):
+    valid = jobs.valid(spark, sf01).cache()
+    model = rc.train_als(valid)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    groups, group_of = {}, {}
+    for r in model.itemFactors.orderBy("id").collect():
+        groups.setdefault(tuple(r.features), []).append(r.id)
+        group_of[r.id] = tuple(r.features)
+    assert any(len(g) > 1 for g in groups.values())
+    lists = {}
+    for r in rc.recommend_top_n(model, 10).orderBy("user_id", "position").collect():
+        lists.setdefault(r.user_id, []).append(r.place_id)
+    vectors = np.array(list(groups))
+    sizes = np.array([len(g) for g in groups.values()])
+    for user, got in lists.items():
+        assert len(set(got)) == len(got)
+        for key in {group_of[i] for i in got}:
+            members = [i for i in got if group_of[i] == key]
+            assert members == groups[key][: len(members)]
+        # Different vectors may be rounded either way, but no clearly better place is missing.
+        scores = np.sort(np.repeat(vectors @ users[user], sizes))[::-1][: len(got)]
+        assert np.allclose([np.dot(group_of[i], users[user]) for i in got], scores, atol=1e-4)
