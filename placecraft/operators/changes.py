@@ -10,7 +10,7 @@ any batches, or re-applying a batch after a stop, gives the same catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placecraft.operators.catalogue import (
@@ -97,6 +97,52 @@ def catalogue_as_of(listings: DataFrame, changes: DataFrame, as_of) -> DataFrame
     return apply_listing_changes(listings, upto)
 
 
+def place_history(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every place with the time it began and ended (NULL: from the start, still current).
+
+    Changes apply by ``changed_at``; of those at one time the largest
+    ``change_id`` counts.  A change that alters nothing starts no version.
+    """
+    events = initial_state(listings).unionByName(change_rows(changes))
+    by_key = Window.partitionBy(*KEY).orderBy(F.col("changed_at").asc_nulls_first(), "change_id")
+    later = F.lead("changed_at").over(by_key)
+    events = events.withColumn("_later", later).where(~F.coalesce(F.col("_later") == F.col("changed_at"), F.lit(False)))
+    fields = F.struct("type", "grade", "district", "aga_division", "ps_mc_uc")
+    # An event without effect has the current version's values, so comparing neighbours is enough.
+    before = F.lag(F.when(~F.col("deleted"), fields)).over(by_key)
+    steps = events.withColumn("_starts", ~F.col("deleted") & ~before.eqNullSafe(fields))
+    turn = F.when(F.col("deleted") | F.col("_starts"), F.col("changed_at"))
+    ahead = by_key.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        steps.withColumn("valid_to", F.first(turn, ignorenulls=True).over(ahead))
+        .where("_starts")
+        .select(
+            *KEY, F.col("changed_at").alias("valid_from"), "valid_to",
+            "type", "grade", "district", "aga_division", "ps_mc_uc", "city", "tags",
+        )
+    )
+
+
+def rekey_ratings(valid: DataFrame, places: DataFrame, merged: DataFrame) -> DataFrame:
+    """Valid ratings with the ``merged`` catalogue's place ids and a ``reason`` where there is none.
+
+    ``reason`` is ``unknown_place`` for ids that ``places`` does not have and
+    ``removed_place`` for places gone from ``merged``; such rows keep their
+    old id.
+    """
+    old, new = places.select("place_id", *KEY).alias("o"), merged.select("place_id", *KEY).alias("n")
+    same = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in KEY]
+    ids = old.join(new, same, "left").select(
+        F.col("o.place_id").cast("long").alias("_old"), F.col("n.place_id").cast("long").alias("_new")
+    )
+    reason = F.when(F.col("_old").isNull(), F.lit("unknown_place")).when(F.col("_new").isNull(), F.lit("removed_place"))
+    joined = valid.join(ids, valid["place_id"] == ids["_old"], "left")
+    return joined.select(
+        "user_id", F.coalesce("_new", "place_id").alias("place_id"), "rating", "rated_at", "received_at",
+        reason.alias("reason"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the merged catalogue.
 

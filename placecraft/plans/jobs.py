@@ -427,9 +427,50 @@ def recommend_places(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def tune_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of six ALS settings; the best is fitted on all ratings and saved."""
+    from placecraft.operators import recommend as rc
+
+    return rc.tune_recommender(valid(spark, base_dir), fresh_dir(spark, "tuned-recommender"))
+
+
+def similar_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each place's ten most similar places by tags."""
+    from placecraft.operators.similar import similar_places as similar
+
+    return similar(cleaned(spark, base_dir), valid(spark, base_dir))
+
+
+def recommend_for_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten places for every user who has rated nothing yet, by preference, district and popularity."""
+    from placecraft.operators.similar import recommend_for_new_users as recommend
+
+    return recommend(users(spark, base_dir), valid(spark, base_dir), cleaned(spark, base_dir))
+
+
 # ---------------------------------------------------------------- catalogue changes
 
 
+def place_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every place with its period of validity."""
+    from placecraft.operators.changes import place_history as history
+
+    return history(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"))
+
+
+def rekey_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ratings under the place ids of the changed catalogue; the others are written with their reason."""
+    from placecraft.operators import changes as ch
+
+    merged = ch.apply_listing_changes(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"))
+    rows = ch.rekey_ratings(valid(spark, base_dir), cleaned(spark, base_dir), merged)
+    out = fresh_dir(spark, "rekeyed-ratings")
+    # One pass writes two tables: <out>/table=ratings and <out>/table=set_aside.
+    table = F.when(F.col("reason").isNull(), F.lit("ratings")).otherwise(F.lit("set_aside"))
+    rows.withColumn("table", table).write.partitionBy("table").parquet(out)
+    return spark.read.schema(rows.schema).parquet(f"{out}/table=ratings").drop("reason")
+
+
 def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue after merging the whole change feed incrementally."""
     from placecraft.plans.incremental import apply_changes_incrementally
