@@ -13,6 +13,10 @@ windows of an anchor are sorted as suffixes: prefix polynomial hashes and a
 binary search give the common extension of two suffixes in a logarithmic
 number of steps, a mergesort orders them by it, and equal windows end up side
 by side, where their bytes are compared to rule out colliding hashes.
+
+An anchor with more segments than one task should sort, such as a passage that
+very many texts quote in different surroundings, is settled by counting its
+windows by hash: counts combine before the shuffle, and no task holds them all.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from placecraft.session import fresh_dir
 
 #: Segments that one task sorts at a time, about.
 _SHARD_SEGMENTS = 10_000
+#: Different segments of one anchor that are sorted together.
+_CROWD = 20_000
 _WINDOWS_AT_ONCE = 1 << 20
 _PLACE = (1 << 30) - 1
 
@@ -196,6 +202,26 @@ def _sorted_shard(length: int, gram: int):
     return search
 
 
+def _counted_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """The repeated bytes (key, start, end) in segments whose anchors are too crowded to be sorted in one task."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            for key, anchor, first, text in zip(
+                *(batch.column(c).to_pylist() for c in ("key", "anchor", "first", "text")), strict=True
+            ):
+                n = len(text) - length + 1
+                hashes = np.array([digest(text[i : i + length]) for i in range(n)], np.uint64).view(np.int64)
+                columns = np.full(n, key), np.full(n, anchor), first + np.arange(n), hashes
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "anchor", "start", "window"])
+
+    found = pieces.mapInArrow(windows, "key long, anchor long, start long, window long")
+    repeated = found.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    hits = found.join(repeated, ["anchor", "window"])
+    return hits.select("key", "start", (F.col("start") + length).alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the spans of each text and take them out."""
     for batch in batches:
@@ -231,7 +257,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def repeated_spans(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
+def repeated_spans(texts: DataFrame, length: int, gram: int, crowd: int = _CROWD) -> tuple[DataFrame, DataFrame]:
     """Repeated bytes as (key, start, end), and the texts (key, text) that have any repeated anchor.
 
     ``texts`` has a ``key`` for each different row and its ``text``.
@@ -253,41 +279,49 @@ def repeated_spans(texts: DataFrame, length: int, gram: int) -> tuple[DataFrame,
         "key", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end")
     )
     # One text stands for all equal segments; it is looked at only where its anchor has others.
-    asked = repeated.where("contents > 1").select("key", "anchor", "first", "more")
-    asked = asked.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "more")).alias("asked"))
+    asked = repeated.where("contents > 1").select("key", "anchor", "first", "more", (F.col("contents") > crowd).alias("crowded"))
+    asked = asked.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "more", "crowded")).alias("asked"))
     touched = whole.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("whole"))
     marked = _stored(texts.join(asked.join(touched, "key", "full"), "key"), "marked")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "anchor", "first", "place", "text"]
+        names = ["key", "anchor", "crowded", "first", "place", "text"]
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [
-                    (key, s["anchor"], s["first"], text.encode()[s["first"] : s["first"] + s["more"] + length])
+                    (key, s["anchor"], s["crowded"], s["first"], raw[s["first"] : s["first"] + s["more"] + length])
                     for key, text, wanted in zip(*(part.column(c).to_pylist() for c in ("key", "text", "asked")), strict=True)
+                    for raw in [text.encode()]
                     for s in wanted
                 ]
-                key, anchor, at, pieces = zip(*rows, strict=True)
+                key, anchor, crowded, at, pieces = zip(*rows, strict=True)
                 bounds = np.cumsum([0, *map(len, pieces)])
                 _, _, _, place, _ = segments(np.frombuffer(b"".join(pieces), np.uint8), bounds, length, gram)
-                columns = key, anchor, at, place - bounds[:-1], pieces
+                columns = key, anchor, crowded, at, place - bounds[:-1], pieces
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     pieces = (
         marked.where("asked is not null")
         .select("key", "text", "asked")
-        .mapInArrow(cut_out, "key long, anchor long, first long, place long, text binary")
+        .mapInArrow(cut_out, "key long, anchor long, crowded boolean, first long, place long, text binary")
     )
     shards = max(1, repeated.where("contents > 1").count() // _SHARD_SEGMENTS)
-    partly = pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
+    partly = pieces.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
         _sorted_shard(length, gram), "key long, start long, end long"
     )
     spans = marked.where("whole is not null").select("key", F.inline("whole")).unionByName(partly)
+    if not repeated.where(F.col("contents") > crowd).isEmpty():
+        spans = spans.unionByName(_counted_windows(pieces.where("crowded"), length))
     return spans, marked.select("key", "text")
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, gram: int = 128, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    length: int = 400,
+    gram: int = 128,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    crowd: int = _CROWD,
 ) -> DataFrame:
     """Per document: id_col, n_bytes, n_removed, n_spans, kept_sha256 and kept.
 
@@ -295,11 +329,12 @@ def remove_repeats(
     whole text stays. Every byte that a repeated string of ``length`` bytes covers is removed,
     all copies alike, and ``n_spans`` counts the runs of removed bytes.
     Strings end with their document.  A null text is empty; a repeated row
-    is a copy like any other.  ``gram`` is the length of anchors.
+    is a copy like any other.  ``gram`` is the length of anchors, and
+    anchors with more than ``crowd`` different segments are settled by counts.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    spans, marked = repeated_spans(rows.select("key", "text"), length, gram)
+    spans, marked = repeated_spans(rows.select("key", "text"), length, gram, crowd)
     listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = (
         marked.join(listed, "key")
