@@ -10,6 +10,11 @@ points into buckets and every near pair meets in one of them.  Inside a bucket
 a vantage-point search finds the links: it measures all points against one,
 joins its ball, and splits the rest by distance; points within r of the border
 go to both sides, so no near pair is parted.
+
+Very many variants of one text can crowd a bucket beyond what one task should
+search.  Their points are spread instead: two points within r bits have a value
+between them that is at most half of r from either, so they meet there, and no
+value has more points around it than there are ways to flip that many bits.
 """
 
 from __future__ import annotations
@@ -126,12 +131,47 @@ def block_masks(points: int, distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - distance)]
 
 
-def fingerprint_links(points: DataFrame, distance: int) -> DataFrame:
-    """(a, b) links that join the distinct ``fingerprint`` values as all pairs within ``distance`` bits do."""
+def _between(distance: int) -> tuple[np.ndarray, int]:
+    """The flips of up to half of ``distance`` bits, rounded up, and how many are within the half rounded down."""
+    sizes = range(distance - distance // 2 + 1)
+    flips = [sum(1 << b for b in bits) for n in sizes for bits in combinations(range(BITS), n)]
+    return np.array(flips, np.uint64), sum(comb(BITS, n) for n in range(distance // 2 + 1))
+
+
+def _links_by_middle(points: DataFrame, distance: int) -> DataFrame:
+    """(a, b) links between ``points`` that meet at a value between them; groups are bounded by the number of flips."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flips, inner = _between(distance)
+        for batch in batches:
+            values = batch.column("fingerprint").to_numpy().view(np.uint64)
+            for k in range(0, len(values), 64):
+                part = values[k : k + 64]
+                columns = (
+                    np.repeat(part, len(flips)).view(np.int64),
+                    (part[:, None] ^ flips).ravel().view(np.int64),
+                    np.tile(np.arange(len(flips)) < inner, len(part)),
+                )
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["fingerprint", "middle", "inner"])
+
+    met = points.mapInArrow(spread, "fingerprint long, middle long, inner boolean").groupBy("middle")
+    stars = met.agg(F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("a"), F.collect_set("fingerprint").alias("all"))
+    return stars.where("a is not null and size(all) > 1").select("a", F.explode("all").alias("b")).where("a <> b").distinct()
+
+
+def fingerprint_links(points: DataFrame, distance: int, crowd: int | None = None) -> DataFrame:
+    """(a, b) links that join the distinct ``fingerprint`` values as all pairs within ``distance`` bits do.
+
+    Buckets with more than ``crowd`` points are not searched by one task but
+    joined by the values between their points; by default that is where
+    searching would cost more.
+    """
     count = points.count()
     masks = block_masks(count, distance)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     shards = max(1, count * len(masks) // SHARD_POINTS)
+    if crowd is None:
+        crowd = 10 * sum(comb(BITS, n) for n in range(distance - distance // 2 + 1))
     dealt = points.select(
         "fingerprint",
         F.explode(
@@ -151,7 +191,13 @@ def fingerprint_links(points: DataFrame, distance: int) -> DataFrame:
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     shard = F.pmod(F.xxhash64("mask", "key"), F.lit(shards)).alias("shard")
-    return dealt.groupBy(shard).applyInPandas(search, "a long, b long")
+    sizes = dealt.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"))
+    crowded = sizes.where(F.col("n") > crowd).select("mask", "key").checkpoint()
+    if crowded.isEmpty():
+        return dealt.groupBy(shard).applyInPandas(search, "a long, b long")
+    searched = dealt.join(crowded, ["mask", "key"], "left_anti").groupBy(shard).applyInPandas(search, "a long, b long")
+    spread = dealt.join(crowded, ["mask", "key"], "left_semi").select("fingerprint").distinct()
+    return searched.unionByName(_links_by_middle(spread, distance))
 
 
 def near_duplicate_groups(
