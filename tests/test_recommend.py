@@ -33,6 +33,17 @@ def test_top_n_matches_brute_force_and_beats_the_mean(spark, sf001):
     assert rmse.model_rmse < rmse.mean_rmse
 
 
+def test_lists_do_not_depend_on_the_places_scored_first(spark, sf001):
+    model = rc.train_als(jobs.valid(spark, sf001))
+    whole = rc.recommend_top_n(model, 10).orderBy("user_id", "position").collect()
+    every = model.recommendForAllUsers(10).count()
+    assert len({r.user_id for r in whole}) == every
+    for head in (40, 200):
+        got = rc.recommend_top_n(model, 10, head=head).orderBy("user_id", "position").collect()
+        assert [(r.user_id, r.position, r.place_id) for r in got] == [(r.user_id, r.position, r.place_id) for r in whole]
+        assert np.allclose([r.pred_rating for r in got], [r.pred_rating for r in whole], atol=1e-5)
+
+
 def test_recommend_places_records(spark, sf001):
     recs = jobs.recommend_places(spark, sf001)
     rows = recs.collect()
