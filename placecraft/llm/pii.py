@@ -19,11 +19,20 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![.-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![.-]?\d)"
-#: One pass finds them all; the second group starts only at a digit, a plus sign or a bracket.
-ANY = rf"{EMAIL}|{SECRET}|(?=[\d+(])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
+CARD = r"(?<!\d)(?<!\d[.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![.-]?\d)"
+#: A phone number ends where another value begins, so that both are found.
+_OTHER_VALUE = rf" (?:{ADDRESS}|{DATE}|{SOCIAL})"
+PHONE = (
+    r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}(?!\d)"
+    rf"|\+\d(?:(?!{_OTHER_VALUE})[ .()-]{{0,2}}\d){{7,14}}(?!\d)"
+    r"|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![.-]?\d)"
+)
+ACCESS_KEY = r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+#: A password has a digit, which prose after the word seldom has.
+PASSWORD = r"(?i:password|passwd|pwd) ?[=:] ?[\"']?(?=[^\s\"',;]*\d)[^\s\"',;]{5,}\w"
+#: One pass finds them all; the last group starts only at a digit, a plus sign or a bracket.
+ANY = rf"{EMAIL}|{SECRET}|{ACCESS_KEY}|{PASSWORD}|(?=[\d+(])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
 
 
 def _keyed(key: str, *parts: Column | str) -> Column:
@@ -124,9 +133,15 @@ def _date(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-    digits = F.length(F.regexp_replace(value, r"\D", ""))
-    own = permuted_text(F.substr(value, F.length(code) + 1), key)
-    return F.when(digits.between(8, 15), F.concat(code, own))
+    return F.concat(code, permuted_text(F.substr(value, F.length(code) + 1), key))
+
+
+def _after(prefix: str, value: Column, key: str) -> Column:
+    """``value`` with all but its ``prefix`` permuted, hexadecimal digits among themselves."""
+    name = F.regexp_extract(value, f"^{prefix}", 0)
+    own = F.substr(value, F.length(name) + 1)
+    hexadecimal = own.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+    return F.concat(name, F.when(hexadecimal, permuted_text(own, key, letters=6)).otherwise(permuted_text(own, key)))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -137,7 +152,9 @@ def pseudonym(value: Column, key: str) -> Column:
 
     name = F.substring_index(value, "@", 1)
     hidden = (
-        F.when(value.contains("@"), F.concat(permuted_text(name, key), F.substr(value, F.length(name) + 1)))
+        F.when(whole(PASSWORD), _after(r"\w+ ?[=:] ?[\"']?", value, key))
+        .when(whole(ACCESS_KEY), F.concat(F.left(value, F.lit(4)), permuted_text(F.substr(value, F.lit(5)), key)))
+        .when(value.contains("@"), F.concat(permuted_text(name, key), F.substr(value, F.length(name) + 1)))
         .when(whole(SECRET), permuted_text(value, key, letters=6))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
@@ -151,8 +168,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(documents: DataFrame, key: str, text_col: str = "text", count_col: str = "n_values") -> DataFrame:
     """``documents`` with personal values in ``text_col`` replaced, and ``count_col``, how many were.
 
-    Covers e-mail names, hexadecimal secrets, IPv4 addresses, dates, social
-    security, phone and card numbers.  A null text stays null with count 0; a
+    Covers e-mail names, hexadecimal secrets, access keys, passwords after
+    their name, IPv4 addresses, dates, social security, phone and card numbers.  A null text stays null with count 0; a
     column already named ``count_col`` is replaced.
     """
     text, names = F.col(text_col), [c for c in documents.columns if c != count_col]
