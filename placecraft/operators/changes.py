@@ -148,7 +148,9 @@ def rekey_ratings(valid: DataFrame, places: DataFrame, merged: DataFrame) -> Dat
 
 from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
 from placecraft.operators.catalogue import city_sql as _city_sql
+from placecraft.operators.catalogue import CLEAN_PLACES_SQL as _CLEAN_PLACES_SQL
 from placecraft.operators.catalogue import tags_sql as _tags_sql
+from placecraft.operators.ratings import VALID_RATINGS_CTE as _VALID
 
 
 def _merged_catalogue_sql(change_filter: str) -> str:
@@ -183,3 +185,10 @@ def catalogue_as_of_sql(as_of_utc: str) -> str:
 MERGED_CATALOGUE_SQL = _merged_catalogue_sql("TRUE")
 
 CATALOGUE_AS_OF_MID_YEAR_SQL = catalogue_as_of_sql("2026-07-01 00:00:00")
+
+REKEYED_RATINGS_SQL = f"""WITH {_VALID}
+SELECT v.user_id, CAST(n.place_id AS BIGINT) AS place_id, v.rating, v.rated_at, v.received_at
+FROM valid v
+JOIN ({_CLEAN_PLACES_SQL}) o ON o.place_id = v.place_id
+JOIN ({MERGED_CATALOGUE_SQL}) n ON n.name IS NOT DISTINCT FROM o.name AND n.address IS NOT DISTINCT FROM o.address
+"""

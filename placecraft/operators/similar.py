@@ -103,3 +103,26 @@ def recommend_for_new_users(users: DataFrame, valid: DataFrame, places: DataFram
     lists = candidates.withColumn("weight", weight).withColumn("position", position).where(F.col("position") <= F.lit(n))
     lists = lists.select("profile", "position", "place_id", "name", "type", "district", "weight", "ratings")
     return fresh.select("user_id", "profile").join(lists, "profile").drop("profile")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the lists of new users: every such user against every place.
+
+from placecraft.operators.catalogue import CLEAN_PLACES_CTES as _PLACES
+from placecraft.operators.ratings import VALID_RATINGS_CTE as _VALID
+
+NEW_USER_RECOMMENDATIONS_SQL = "WITH " + _PLACES + ", " + _VALID + """,
+fresh AS (SELECT user_id, home_district, string_split(preferred_types, '|') AS prefs FROM users
+          WHERE user_id NOT IN (SELECT user_id FROM valid)),
+rated AS (SELECT place_id, count(*) AS ratings FROM valid GROUP BY place_id),
+scored AS (
+  SELECT u.user_id, p.place_id, p.name, p.type, p.district, coalesce(r.ratings, 0) AS ratings,
+         CAST(1 + CASE WHEN p.type <> '' AND list_contains(u.prefs, p.type) THEN 3 ELSE 0 END
+                + CASE WHEN p.district = u.home_district THEN 2 ELSE 0 END
+                + CASE WHEN p.grade = 'A' THEN 1 ELSE 0 END AS INTEGER) AS weight
+  FROM fresh u CROSS JOIN places p LEFT JOIN rated r ON r.place_id = p.place_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, ratings DESC, place_id) AS INTEGER) AS position
+  FROM scored)
+SELECT user_id, position, place_id, name, type, district, weight, ratings FROM ranked WHERE position <= 10
+"""
