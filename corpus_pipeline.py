@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecraft.llm import mixing, packing, queries, quality, simhash
-from placecraft.llm.tokens import rank_file
+from placecraft.llm.tokens import rank_file, token_count
 from placecraft.session import fresh_dir
 
 
@@ -44,7 +44,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources: every document stays, and small sources repeat up to twice."""
-    return mixing.mix_sources(docs, mixing.word_count(), max_repeats=2.0).select(docs.columns)
+    return mixing.mix_sources(docs, token_count(rank_file()), max_repeats=2.0).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

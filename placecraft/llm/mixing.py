@@ -27,11 +27,6 @@ _BLOCK_DOCUMENTS = 1_000
 _BROADCAST_SOURCES = 50_000
 
 
-def word_count(text: str = "text") -> Column:
-    """Words between white space; a null text has none."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S++")), F.lit(0)).cast("long")
-
-
 def temperature(
     totals: DataFrame, max_repeats: float | None = None, entropy: float | None = None, tolerance: float = 1e-6
 ) -> float:

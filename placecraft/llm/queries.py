@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecraft.llm import lengths, mixing, packing, pages, pii, quality, repeats, simhash, sketches, vectors
-from placecraft.llm.tokens import rank_file
+from placecraft.llm.tokens import rank_file, token_count
+from placecraft.session import ensure_checkpoint_dir
 
 #: Names the setting that holds the secret key of pseudonyms; the fallback only serves trials.
 PII_KEY_CONF = "placecraft.pii.key"
@@ -106,8 +107,11 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents drawn for a mix in which no source repeats more than twice."""
+    ensure_checkpoint_dir(spark)
     docs = read(spark, sf_dir, "documents")
-    mixed = mixing.mix_sources(docs, mixing.word_count(), max_repeats=2.0)
+    # Kept, so that no text is encoded twice.
+    sizes = docs.select("doc_id", "source", token_count(rank_file()).alias("n_tokens")).checkpoint()
+    mixed = mixing.mix_sources(sizes, F.col("n_tokens"), max_repeats=2.0)
     return mixed.select(
         "doc_id", "source", "mix_tokens", "mix_weight", "mix_epoch", "mix_block", "mix_order"
     )
