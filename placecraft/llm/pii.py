@@ -1,9 +1,10 @@
 """Format-preserving pseudonyms for personal data, as SQL expressions.
 
-Values are found by pattern and checked (card numbers by their check digit,
-dates by the calendar, addresses by their range).  Each is then permuted among
-the values of its own format by a Feistel network under a secret key: half of
-the value is shifted by a keyed hash of the other half, round after round.
+Values are found by pattern and checked (card and bank account numbers by
+their check digits, dates by the calendar, addresses by their range).  Each is
+then permuted among the values of its own format by a Feistel network under a
+secret key: half of the value is shifted by a keyed hash of the other half,
+round after round.
 Equal values get equal pseudonyms in every document, different values of one
 format get different ones, and everything around them stays as it was.
 """
@@ -18,21 +19,44 @@ _ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
+DATE = (
+    r"(?<![\d/.-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![/.-]?\d)"
+)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
 CARD = r"(?<!\d)(?<!\d[.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![.-]?\d)"
 #: A phone number ends where another value begins, so that both are found.
 _OTHER_VALUE = rf" (?:{ADDRESS}|{DATE}|{SOCIAL})"
+#: A space within a phone number, not the one before a card number.
+_GAP = r"(?! \d{4}(?: \d{4} \d{4} \d{4}| \d{6} \d{5})(?! ?\d)) "
+#: Numbers without a country code in the usual groups; all but the first start with 0.
+_SPACED = (
+    rf"(?:\d{{3}} \d{{3}}{_GAP}\d{{4}}|0\d{{1,2}}{_GAP}\d{{4}}{_GAP}\d{{4}}|0\d{{3}} \d{{3}}{_GAP}\d{{3,4}}"
+    r"|0\d{4} \d{3} \d{3}|0\d(?: \d\d){4}|0\d{2,4} \d{6,8})(?![/.-]?\d)"
+)
 PHONE = (
     r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}(?!\d)"
-    rf"|\+\d(?:(?!{_OTHER_VALUE})[ .()-]{{0,2}}\d){{7,14}}(?!\d)"
+    rf"|\+\d(?:(?!{_OTHER_VALUE})[ .()-]{{0,2}}\d){{9}}(?:(?!{_OTHER_VALUE}| {_SPACED})[ .()-]{{0,2}}\d){{0,5}}(?!\d)"
+    rf"|\+\d(?:(?!{_OTHER_VALUE})[ .()-]{{0,2}}\d){{7,8}}(?!\d)"
     r"|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![.-]?\d)"
+    rf"|(?<![\d.-]){_SPACED}"
+)
+#: Countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = (
+    r"(?<![0-9A-Za-z])(?=[A-Z]{2}\d\d)(?:"
+    + "|".join(rf"(?:{names})\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items())
+    + r")(?![0-9A-Za-z])"
 )
 ACCESS_KEY = r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
 #: A password has a digit, which prose after the word seldom has.
 PASSWORD = r"(?i:password|passwd|pwd) ?[=:] ?[\"']?(?=[^\s\"',;]*\d)[^\s\"',;]{5,}\w"
 #: One pass finds them all; the last group starts only at a digit, a plus sign or a bracket.
-ANY = rf"{EMAIL}|{SECRET}|{ACCESS_KEY}|{PASSWORD}|(?=[\d+(])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
+ANY = rf"{EMAIL}|{SECRET}|{ACCESS_KEY}|{PASSWORD}|{IBAN}|(?=[\d+(])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
 
 
 def _keyed(key: str, *parts: Column | str) -> Column:
@@ -105,6 +129,22 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.right(value, F.lit(1)) == check_digit(payload), F.concat(hidden, check_digit(hidden)))
 
 
+def _account(value: Column, key: str) -> Column:
+    country, own = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+
+    def check(account: Column) -> Column:
+        signs = F.split(F.regexp_replace(F.concat(account, country, F.lit("00")), " ", ""), "")
+
+        def rest(so_far: Column, sign: Column) -> Column:
+            code = F.ascii(sign)
+            return F.when(code < 65, (so_far * 10 + code - 48) % 97).otherwise((so_far * 100 + code - 55) % 97)
+
+        return F.lpad((98 - F.aggregate(signs, F.lit(0), rest)).cast("string"), 2, "0")
+
+    hidden = permuted_text(own, key)
+    return F.when(F.substr(value, F.lit(3), F.lit(2)) == check(own), F.concat(country, check(hidden), hidden))
+
+
 def _address(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
@@ -114,7 +154,7 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates are permuted among the 146,097 days from 1700 to 2099."""
+    """Dates are permuted among the 146,097 days from 1700 to 2099; one with a single digit is shown without zeros."""
 
     def as_(pattern: str) -> Column:
         day = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
@@ -123,16 +163,21 @@ def _date(value: Column, key: str) -> Column:
         shown = F.date_format(F.date_add(F.lit("1700-01-01").cast("date"), hidden.cast("int")), pattern)
         return F.when(number.between(0, 146_096), shown)
 
+    def either(padded: str) -> Column:
+        plain = padded.replace("MM", "M").replace("dd", "d")
+        return F.when(value.rlike(r"(?<!\d)\d(?!\d)"), as_(plain)).otherwise(as_(padded))
+
     return (
-        F.when(value.like("____-%"), as_("yyyy-MM-dd"))
-        .when(value.like("____/%"), as_("yyyy/MM/dd"))
-        .when(value.like("__.%"), as_("dd.MM.yyyy"))
-        .otherwise(F.coalesce(as_("MM/dd/yyyy"), as_("dd/MM/yyyy")))
+        F.when(value.contains("-"), either("yyyy-MM-dd"))
+        .when(value.rlike(r"^\d{4}/"), either("yyyy/MM/dd"))
+        .when(value.contains("."), either("dd.MM.yyyy"))
+        .otherwise(F.coalesce(either("MM/dd/yyyy"), either("dd/MM/yyyy")))
     )
 
 
 def _phone(value: Column, key: str) -> Column:
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    # A country code stays, and so does the leading 0 of groups that always have one.
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|0(?=\d+ )(?!\d\d \d{3} \d{4}$))", 0)
     return F.concat(code, permuted_text(F.substr(value, F.length(code) + 1), key))
 
 
@@ -154,6 +199,7 @@ def pseudonym(value: Column, key: str) -> Column:
     hidden = (
         F.when(whole(PASSWORD), _after(r"\w+ ?[=:] ?[\"']?", value, key))
         .when(whole(ACCESS_KEY), F.concat(F.left(value, F.lit(4)), permuted_text(F.substr(value, F.lit(5)), key)))
+        .when(whole(IBAN), _account(value, key))
         .when(value.contains("@"), F.concat(permuted_text(name, key), F.substr(value, F.length(name) + 1)))
         .when(whole(SECRET), permuted_text(value, key, letters=6))
         .when(whole(ADDRESS), _address(value, key))
@@ -169,8 +215,10 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text", count_c
     """``documents`` with personal values in ``text_col`` replaced, and ``count_col``, how many were.
 
     Covers e-mail names, hexadecimal secrets, access keys, passwords after
-    their name, IPv4 addresses, dates, social security, phone and card numbers.  A null text stays null with count 0; a
-    column already named ``count_col`` is replaced.
+    their name, international bank account numbers, IPv4 addresses, numeric
+    dates with a four-digit year, social security, phone and card numbers.  A
+    null text stays null with count 0; a column already named ``count_col`` is
+    replaced.
     """
     text, names = F.col(text_col), [c for c in documents.columns if c != count_col]
     found = documents.select(
