@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from placecraft.llm.buffers import slices
 
-#: Elements whose content is never text of the page.
+#: Elements whose content is never text of the page.  Of these, only an svg may close itself.
 _SILENT = "script|style|template|noscript|title|svg|iframe|object"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"'/]++|\"[^\"]*+\"|'[^']*+'|/(?!>))*+/>"
+    rf"|<({_SILENT})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*>",
     re.S | re.I,
 )

@@ -37,6 +37,13 @@ def test_blocks_of_untidy_markup():
     assert pages.leaf_blocks(None) == pages.leaf_blocks("") == pages.leaf_blocks("<p> </p>") == []
 
 
+def test_text_after_a_self_closed_icon_stays(labeller):
+    before, after = "The harbour opens at six in the morning.", "Boats leave every hour until the evening."
+    for icon in ("<svg/>", "<svg class='a/b' viewBox=\"0 0 9 9\" />", "<svg href=a/b><path d='M0'/><text>no</text></svg>"):
+        page = f"<article><h1>Ferries</h1><p>{before}</p>{icon}<p>{after}</p></article><svg><text>no</text></svg>"
+        assert pages.main_text(page, labeller) == f"Ferries\n\n{before}\n\n{after}"
+
+
 def test_odd_pages(spark, labeller):
     rows = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (None, "<article><p>Hi there.", "t")], "page_id long, html string, text string")
     got = pages.extract_main_text(rows, labeller).orderBy("page_id").collect()
