@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placecraft.llm import lengths, mixing, packing, pages, pii, quality, repeats, simhash, sketches, vectors
+from placecraft.llm import (
+    collocations,
+    lengths,
+    mixing,
+    packing,
+    pages,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    sketches,
+    vector_codes,
+    vectors,
+    word_tokens,
+)
 from placecraft.llm.tokens import rank_file, token_count
 from placecraft.session import ensure_checkpoint_dir
 
@@ -121,3 +135,38 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     labeller = pages.train_labeller(pages.example_pages())
     return pages.extract_main_text(read(spark, sf_dir, "pages").select("page_id", "url", "html"), labeller)
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 entries, with its error and that of all embeddings of its label."""
+    ensure_checkpoint_dir(spark)
+    vectors = read(spark, sf_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors, parts=16, size=64, rounds=2)
+    # Kept, so that the errors of a label and of its vectors come from one pass.
+    coded = vector_codes.encode_vectors(vectors, books).select("vec_id", "label", "code", "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return collocations.collocations(read(spark, sf_dir, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def encoded_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ranks = rank_file()
+    encoded = word_tokens.encode_documents(read(spark, sf_dir, "documents"), ranks)
+    numbers = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(word_tokens.decode("tokens", ranks).cast("binary"), 256).alias("decoded_sha256"),
+    )
