@@ -162,7 +162,7 @@ def frequent_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     ranks = rank_file()
-    encoded = word_tokens.encode_documents(read(spark, sf_dir, "documents"), ranks)
+    encoded = read(spark, sf_dir, "documents").select("doc_id", word_tokens.encode("text", ranks).alias("tokens"))
     numbers = F.array_join(F.col("tokens").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",

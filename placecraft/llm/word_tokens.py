@@ -1,30 +1,27 @@
 """BPE ids of whole texts through a table of distinct words, and back.
 
-Texts are split into words in Spark, a block of a few megabytes at a time.  A
-block keeps its distinct words once and every text as positions in that list.
-The words of all blocks are then brought together, so each distinct word is
-encoded once, and its ids return to the blocks by position.  A frequent word
-costs one row a block, not one an occurrence, so no word is a hot key.
+Each task splits its texts into words, a block of many documents at a time,
+and keeps the block's distinct words in a table.  Every word of the table is
+encoded once, and its ids are joined back to all places of the word.  Most
+words of a text are repeats, so little is left to encode, and no text or word
+leaves its task.  Decoding joins each id with its piece of text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placecraft.llm.buffers import joined, slices
 from placecraft.llm.tokens import encoding
-from placecraft.session import fresh_dir
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 END_OF_TEXT = b"<|endoftext|>"
 
 _ALNUM = np.zeros(256, bool)
@@ -47,78 +44,31 @@ def word_starts(raw: np.ndarray) -> np.ndarray:
     return np.flatnonzero((solid & (raw[1:] == 32)) | (_ALNUM[before] & _MARK[raw[1:]])) + 1
 
 
-def _split(part: pa.RecordBatch, block: int) -> pa.RecordBatch:
-    raw, bounds = joined(part.column("text"))
+def _encoded(texts: pa.Array, ranks: str) -> pa.Array:
+    raw, bounds = joined(texts)
     starts = np.union1d(word_starts(raw), bounds) if len(raw) else np.zeros(1, np.int64)
     data = pa.py_buffer(np.ascontiguousarray(raw))
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), data)
     words = words.dictionary_encode()
-    sizes = np.diff(np.searchsorted(starts, bounds))
-    columns = {
-        "ids": part.column("id"),
-        "sizes": pa.array(sizes.astype(np.int32)),
-        "positions": words.indices.cast(pa.int32()),
-        "words": words.dictionary.cast(pa.string()),
-    }
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array([block]), *lists], ["block", *columns])
-
-
-def encode_documents(documents: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ``tokens``): the ids of each row's whole text, in any order of rows.
-
-    Repeated ids keep a row each.  Null and empty texts have no tokens, and
-    strings of special tokens are ordinary text.
+    encode = encoding(ranks).encode_ordinary
+    table = pa.array([encode(word) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
+    tokens = table.take(words.indices)
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, bounds)]), pc.list_flatten(tokens))
+
+
+def encode(text: str, ranks: str) -> Column:
+    """The ids of a column of whole texts, as an array; a null or empty text has none.
+
+    Strings of special tokens are ordinary text.
     """
-    spark = documents.sparkSession
-    picked = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = picked.schema["id"].dataType.simpleString()
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                yield _split(part, block)
-                block += 1
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Equal words stand together, so only the last word of a batch can go on in the next.
-        encoder, last, found = encoding(ranks).encode_ordinary, None, None
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            tokens = [found if w == last else encoder(w) for w in words.dictionary.to_pylist()]
-            if tokens:
-                last, found = words.dictionary[-1].as_py(), tokens[-1]
-            lists = pa.array(tokens, pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("position"), lists], ["block", "position", "tokens"]
-            )
-
-    def put_back(block: pa.Table, words: pa.Table) -> pa.Table:
-        ids, sizes, positions = (pc.list_flatten(block.column(c).combine_chunks()) for c in ("ids", "sizes", "positions"))
-        tokens = pa.array([], pa.list_(pa.int32()))
-        if len(words):
-            tokens = words.column("tokens").combine_chunks().take(pc.sort_indices(words.column("position")))
-            tokens = tokens.take(positions)
-        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))).astype(int)
-        bounds = ends[np.concatenate(([0], np.cumsum(sizes.to_numpy())))]
-        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pc.list_flatten(tokens))
-        return pa.table({"id": ids, "tokens": lists})
-
-    path = fresh_dir(spark, "word-blocks")
-    shape = f"block long, ids array<{kind}>, sizes array<int>, positions array<int>, words array<string>"
-    picked.mapInArrow(split, shape).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.schema(shape).parquet(path)
-    words = blocks.select("block", F.posexplode("words").alias("position", "word"))
-    words = words.repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode, "block long, position int, tokens array<int>")
-    return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(encoded.groupBy("block"))
-        .applyInArrow(put_back, f"id {kind}, tokens array<int>")
-        .withColumnRenamed("id", id_col)
-    )
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", BLOCK_BYTES)
+        found = [_encoded(part.column("text"), ranks) for part in parts]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+    return F.arrow_udf(encoded, "array<int>")(F.col(text))
 
 
 @cache

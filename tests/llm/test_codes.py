@@ -155,12 +155,13 @@ def test_odd_texts_encode_like_the_library(spark, odd_documents, no_documents, r
     signs = ["a", "Bc", "'s", "'", " ", "  ", "\n", "\t", " ", " ", "　", "\u0085", " ", "é", "é", "12", "½", ".", ",", "-", "(", "汉", "\U0001f600", "\x00", "<|endoftext|>", "\x1c"]
     texts = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(3000)]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    encoded = word_tokens.encode_documents(made, ranks).withColumn("text", word_tokens.decode("tokens", ranks))
-    for r in encoded.collect():
+    encoded = made.select("doc_id", word_tokens.encode("text", ranks).alias("tokens"))
+    for r in encoded.withColumn("text", word_tokens.decode("tokens", ranks)).collect():
         assert (r.tokens, r.text) == (library.encode(texts[r.doc_id], add_special_tokens=False).ids, texts[r.doc_id])
-    found = Counter((r.doc_id, len(r.tokens)) for r in word_tokens.encode_documents(odd_documents, ranks).collect())
+    odd = odd_documents.withColumn("tokens", word_tokens.encode("text", ranks))
+    found = Counter((r.doc_id, len(r.tokens)) for r in odd.collect())
     assert found == Counter((i, len(library.encode(t or "").ids)) for i, t in odd_documents.select("doc_id", "text").collect())
-    assert word_tokens.encode_documents(no_documents, ranks).collect() == []
+    assert no_documents.select(word_tokens.encode("text", ranks)).collect() == []
 
 
 def test_any_ids_decode(spark, ranks):
