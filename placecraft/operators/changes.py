@@ -123,6 +123,81 @@ def place_history(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+#: What the district summary depends on.
+_COUNTED = ["type", "grade", "district", "deleted"]
+
+
+def places_now(listings: DataFrame) -> DataFrame:
+    """Every cleaned place with its counted fields, before any change; ``before`` is NULL."""
+    before = F.lit(None).cast("struct<type: string, grade: string, district: string, deleted: boolean>")
+    return initial_state(listings).select(*KEY, *_COUNTED, "changed_at", "change_id", before.alias("before"))
+
+
+def replaced_places(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """The places that a batch of changes alters, each with its fields ``before``.
+
+    ``known`` holds all earlier states of all places; the newest of a place
+    counts, and only places named by the batch are grouped.
+    """
+    state = [*_COUNTED, "changed_at", "change_id"]
+    incoming = change_rows(changes).select(*KEY, *state, F.lit(True).alias("new"))
+    named = incoming.select(*[F.col(c).alias(f"_{c}") for c in KEY]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
+    rows = known.join(named, same, "left_semi").select(*KEY, *state, F.lit(False).alias("new")).unionByName(incoming)
+    version = _version(F.col("changed_at"), F.col("change_id"))
+    newest = F.max(F.struct(version.alias("v"), "new", *state))
+    old = F.max(F.when(~F.col("new"), F.struct(version.alias("v"), *_COUNTED)))
+    found = rows.groupBy(*KEY).agg(newest.alias("n"), old.alias("o")).where("n.new")
+    before = F.when(F.col("o").isNotNull(), F.struct(*[F.col(f"o.{c}").alias(c) for c in _COUNTED]))
+    return found.select(*KEY, *[F.col(f"n.{c}").alias(c) for c in state], before.alias("before"))
+
+
+def changed_counts(counts: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Counts by district and type without what places were and with what they became."""
+    now = F.struct(*_COUNTED)
+    signed = replaced.select(F.explode(F.array(F.struct(F.lit(1).alias("sign"), now.alias("p")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("p")))).alias("s"))
+    moved = signed.where(~F.col("s.p.deleted")).select(
+        "s.p.district", "s.p.type",
+        F.col("s.sign").cast("long").alias("places"),
+        F.when(F.col("s.p.grade") == "A", F.col("s.sign")).otherwise(0).cast("long").alias("grade_a"),
+    )
+    summed = counts.select(*moved.columns).unionByName(moved).groupBy("district", "type")
+    return summed.agg(F.sum("places").alias("places"), F.sum("grade_a").alias("grade_a")).where("places <> 0")
+
+
+#: Versions of a place that stand in one row, so that a rating looks through few of them.
+VERSIONS_PER_ROW = 64
+
+
+def ratings_with_place_version(valid: DataFrame, places: DataFrame, history: DataFrame) -> DataFrame:
+    """Valid ratings with the type, grade and district that their place had when it was rated.
+
+    A place's versions follow each other in time, so up to
+    ``VERSIONS_PER_ROW`` of them share a row that covers one span.  A rating
+    meets the one row around its time and picks its version there.  The hot
+    places' ratings are joined, never sorted or gathered, and adaptive
+    execution splits them.  Ratings without a time, of unknown places or of
+    places that were removed then keep NULLs.
+    """
+    version = F.struct("valid_from", "valid_to", "type", "grade", "district")
+    by_place = Window.partitionBy(*KEY).orderBy(F.col("valid_from").asc_nulls_first())
+    rows = history.select(*KEY, version.alias("v"), F.floor((F.row_number().over(by_place) - 1) / VERSIONS_PER_ROW).alias("part"))
+    rows = rows.groupBy(*KEY, "part").agg(F.collect_list("v").alias("versions"))
+    rows = rows.select(
+        *KEY, "versions",
+        F.array_min(F.transform("versions", lambda v: F.coalesce(v.valid_from, F.lit("0001-01-01").cast("timestamp")))).alias("start"),
+        F.array_max(F.transform("versions", lambda v: F.coalesce(v.valid_to, F.lit("9999-12-31").cast("timestamp")))).alias("end"),
+    ).alias("h")
+    known = places.select(F.col("place_id").cast("long").alias("_id"), *KEY).alias("p")
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"h.{c}")) for c in KEY]
+    spans = known.join(rows, same).select("_id", "versions", "start", "end")
+    at = F.col("rated_at")
+    joined = valid.join(spans, (F.col("place_id") == F.col("_id")) & (at >= F.col("start")) & (at < F.col("end")), "left")
+    in_force = F.filter("versions", lambda v: (v.valid_from.isNull() | (v.valid_from <= at)) & (v.valid_to.isNull() | (v.valid_to > at)))
+    found = joined.withColumn("v", F.try_element_at(in_force, F.lit(1)))
+    return found.select("user_id", "place_id", "rating", "rated_at", "received_at", "v.type", "v.grade", "v.district", "v.valid_from", "v.valid_to")
+
+
 def rekey_ratings(valid: DataFrame, places: DataFrame, merged: DataFrame) -> DataFrame:
     """Valid ratings with the ``merged`` catalogue's place ids and a ``reason`` where there is none.
 
@@ -192,3 +267,47 @@ FROM valid v
 JOIN ({_CLEAN_PLACES_SQL}) o ON o.place_id = v.place_id
 JOIN ({MERGED_CATALOGUE_SQL}) n ON n.name IS NOT DISTINCT FROM o.name AND n.address IS NOT DISTINCT FROM o.address
 """
+
+# Every place's states in order of time; a state that differs from the one before starts a version.
+_HISTORY_CTES = f"""{_PLACES},
+ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS copy FROM listing_changes) WHERE copy = 1),
+told AS (
+  SELECT name, address, type, grade, district, aga_division, ps_mc_uc, FALSE AS deleted, NULL AS since, NULL AS id FROM enriched
+  UNION ALL
+  SELECT trim(name, ' '), trim(address, ' '), trim(type, ' '), coalesce(grade, 'Unrated'), coalesce(trim(district, ' '), 'Unknown'),
+         aga_division, ps_mc_uc, op = 'delete', changed_at, change_id FROM ch),
+states AS (
+  SELECT *, row(deleted, type, grade, district, aga_division, ps_mc_uc) AS state FROM told
+  QUALIFY row_number() OVER (PARTITION BY name, address, since ORDER BY id DESC) = 1),
+turns AS (
+  SELECT *, lag(state) OVER w AS before, lag(deleted) OVER w AS was_deleted FROM states
+  WINDOW w AS (PARTITION BY name, address ORDER BY since NULLS FIRST)),
+effective AS (
+  SELECT * FROM turns WHERE before IS NULL OR (deleted AND NOT was_deleted) OR (NOT deleted AND state IS DISTINCT FROM before)),
+history AS (
+  SELECT * FROM (SELECT *, lead(since) OVER (PARTITION BY name, address ORDER BY since NULLS FIRST) AS until FROM effective) WHERE NOT deleted)
+"""
+
+PLACE_HISTORY_SQL = f"""WITH {_HISTORY_CTES}
+SELECT name, address, since AS valid_from, until AS valid_to, type, grade, district, aga_division, ps_mc_uc,
+       {_city_sql('address')} AS city, {_tags_sql('name', 'type')} AS tags
+FROM history
+"""
+
+RATINGS_WITH_PLACE_VERSION_SQL = f"""WITH {_HISTORY_CTES},
+{_VALID}
+SELECT v.user_id, v.place_id, v.rating, v.rated_at, v.received_at, h.type, h.grade, h.district, h.since AS valid_from, h.until AS valid_to
+FROM valid v LEFT JOIN (SELECT p.place_id, s.* FROM places p JOIN history s
+  ON s.name IS NOT DISTINCT FROM p.name AND s.address IS NOT DISTINCT FROM p.address) h
+  ON h.place_id = v.place_id AND (h.since IS NULL OR h.since <= v.rated_at) AND (h.until IS NULL OR h.until > v.rated_at) AND v.rated_at IS NOT NULL
+"""
+
+CHANGED_DISTRICT_SUMMARY_SQL = f"""WITH merged AS ({MERGED_CATALOGUE_SQL}),
+pairs AS (SELECT district, type, count(*) AS n FROM merged GROUP BY district, type),
+top AS (SELECT district, type FROM pairs
+        QUALIFY row_number() OVER (PARTITION BY district ORDER BY n DESC, type ASC NULLS LAST) = 1),
+totals AS (SELECT district, count(*) AS total, count(*) FILTER (grade = 'A') AS grade_a_count FROM merged GROUP BY district)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, t.district ASC NULLS LAST) AS INTEGER) AS position,
+       t.district, t.total, top.type AS dominant_type, t.grade_a_count
+FROM totals t JOIN top ON top.district IS NOT DISTINCT FROM t.district
+"""

@@ -127,7 +127,12 @@ def district_summary(places: DataFrame) -> DataFrame:
     Two stacked aggregates (by district and type, then by district) replace
     three aggregates and two joins.
     """
-    summary = _dominant(district_type_counts(places)).select(
+    return summary_of_counts(district_type_counts(places))
+
+
+def summary_of_counts(pairs: DataFrame) -> DataFrame:
+    """The district summary of places counted by district and type."""
+    summary = _dominant(pairs).select(
         "district",
         F.col("total").cast("long").alias("total"),
         F.col("_best.type").alias("dominant_type"),

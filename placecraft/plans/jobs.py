@@ -91,6 +91,13 @@ def place_tag_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.place_tag_rows(cleaned(spark, base_dir))
 
 
+def match_places(spark: SparkSession, base_dir: str, max_edits: int = 2) -> DataFrame:
+    """Groups of cleaned places that are probably the same place, written differently."""
+    from placecraft.operators.matching import match_places as match
+
+    return match(cleaned(spark, base_dir), max_edits)
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -458,6 +465,13 @@ def place_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"))
 
 
+def ratings_with_place_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid rating with its place's type, grade and district at the time it was rated."""
+    from placecraft.operators import changes as ch
+
+    return ch.ratings_with_place_version(valid(spark, base_dir), cleaned(spark, base_dir), place_history(spark, base_dir))
+
+
 def rekey_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid ratings under the place ids of the changed catalogue; the others are written with their reason."""
     from placecraft.operators import changes as ch
@@ -480,6 +494,15 @@ def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def refresh_district_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The district summary kept up to date through the whole change feed, from the changes alone."""
+    from placecraft.plans.incremental import refresh_district_summary as refresh
+
+    return refresh(
+        spark, listings(spark, base_dir), read_table(spark, base_dir, "listing_changes"), fresh_dir(spark, "district-summary")
+    )
+
+
 def catalogue_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01T00:00:00Z") -> DataFrame:
     """The catalogue as it stood at ``as_of`` (default mid-2026)."""
     from placecraft.operators.changes import catalogue_as_of as as_of_op

@@ -1,10 +1,12 @@
 """Change-feed merge: any batching and any restart give the same catalogue."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from placecraft.operators import changes as ch
+from placecraft.operators.profiling import district_summary
 from placecraft.plans import jobs
-from placecraft.plans.incremental import apply_changes_incrementally
+from placecraft.plans.incremental import apply_changes_incrementally, refresh_district_summary
 from placecraft.sources.tables import read_table
 
 from helpers import same_rows
@@ -56,3 +58,24 @@ def test_any_change_ids_match_one_shot(spark, sf001, scratch, shift, stretch):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, ch.apply_listing_changes(listings, feed).collect()))
     ids = moved.select("change_id").distinct().count()
     assert spark.read.parquet(f"{state}/commits").count() <= ids // 20 + 2
+
+
+def test_summary_equals_a_new_count_after_every_batch(spark, sf001, scratch):
+    listings = jobs.listings(spark, sf001)
+    feed = read_table(spark, sf001, "listing_changes")
+    state, size = f"{scratch}/summary", 30
+    low = feed.agg(F.min("change_id")).first()[0]
+    for k in range(3):
+        got = refresh_district_summary(spark, listings, feed, state, size, max_batches=1)
+        seen = feed.where(F.col("change_id") < low + size * (k + 1))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, district_summary(ch.apply_listing_changes(listings, seen)).collect()))
+    rest = refresh_district_summary(spark, listings, feed, state, 1000)
+    again = refresh_district_summary(spark, listings, feed, state, 1000)
+    equal, a, b = same_rows(again, ch.CHANGED_DISTRICT_SUMMARY_SQL, sf001)
+    assert equal and sorted(rest.collect()) == sorted(again.collect()), (a, b)
+
+
+def test_versions_in_many_rows_give_the_same_ratings(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ch, "VERSIONS_PER_ROW", 1)
+    equal, a, b = same_rows(jobs.ratings_with_place_version(spark, sf001), ch.RATINGS_WITH_PLACE_VERSION_SQL, sf001)
+    assert equal, (list(a.items())[:3], list(b.items())[:3])
