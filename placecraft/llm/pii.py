@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placecraft.llm.buffers import free_name
+
 _ROUNDS = 8
 
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
@@ -221,16 +223,19 @@ def pseudonymize(documents: DataFrame, key: str, text_col: str = "text", count_c
     replaced.
     """
     text, names = F.col(text_col), [c for c in documents.columns if c != count_col]
+    values, shown, secret = (free_name(documents, name) for name in ("found", "hidden", "secret"))
+    # Read from a table, the key stands in no plan, and so in no log of plans.
+    own_key = documents.sparkSession.createDataFrame([(key,)], "key string").scalar()
     found = documents.select(
-        *[F.col(f"`{c}`") for c in names], F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("_found")
+        *[F.col(f"`{c}`") for c in names], F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias(values), own_key.alias(secret)
     )
-    hidden = found.withColumn("_hidden", F.transform("_found", lambda x: pseudonym(x, key)))
+    hidden = found.withColumn(shown, F.transform(values, lambda x: pseudonym(x, F.col(secret))))
     between = F.split(text, ANY, -1)
     filled = F.array_join(
-        F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_hidden", i), F.lit("")))), ""
+        F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(shown, i), F.lit("")))), ""
     )
-    changed = F.size(F.filter(F.zip_with("_found", "_hidden", lambda a, b: a != b), lambda x: x))
+    changed = F.size(F.filter(F.zip_with(values, shown, lambda a, b: a != b), lambda x: x))
     return hidden.select(
-        *[F.when(F.size("_found") > 0, filled).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in names],
+        *[F.when(F.size(values) > 0, filled).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in names],
         F.greatest(F.lit(0), changed).alias(count_col),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from placecraft.llm import (
 from placecraft.llm.tokens import rank_file, token_count
 from placecraft.session import ensure_checkpoint_dir
 
-#: Names the setting that holds the secret key of pseudonyms; the fallback only serves trials.
+#: Names the setting that holds the secret key of pseudonyms; without it every run draws its own.
 PII_KEY_CONF = "placecraft.pii.key"
 KEEP_SCORE = 0.7
 
@@ -33,7 +35,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    return pii.pseudonymize(docs, spark.conf.get(PII_KEY_CONF, "trial key"))
+    return pii.pseudonymize(docs, spark.conf.get(PII_KEY_CONF, None) or secrets.token_hex(32))
 
 
 def in_held_out_fold(doc_id: str = "doc_id"):

@@ -333,7 +333,13 @@ def remove_repeats(
     anchors with more than ``crowd`` different segments are settled by counts.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("id", "text"))
+    rows = documents.select(F.col(id_col).alias("id"), text.alias("text"))
+    # Unique numbers tell documents apart without fail; rows under other ids are told apart by a hash.
+    numbers = rows.schema["id"].dataType.typeName() in ("long", "integer", "short", "byte")
+    if numbers and rows.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        rows = rows.withColumn("key", F.col("id").cast("long"))
+    else:
+        rows = rows.withColumn("key", F.xxhash64("id", "text"))
     spans, marked = repeated_spans(rows.select("key", "text"), length, gram, crowd)
     listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = (
