@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecraft.llm import mixing, packing, queries, quality, simhash
+from placecraft.llm.buffers import free_name
 from placecraft.llm.tokens import rank_file, token_count
 from placecraft.session import fresh_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, queries.fit_quality(spark, docs, sf_dir), score_col="_score")
-    return scored.where(F.col("_score") >= queries.KEEP_SCORE).select(docs.columns)
+    score = free_name(docs, "score")
+    scored = quality.score_quality(docs, queries.fit_quality(spark, docs, sf_dir), score_col=score)
+    return scored.where(F.col(score) >= queries.KEEP_SCORE).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +32,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows are told apart by id and text, so rows that share an id or lack one
     are judged by their own text; repeated rows leave one.
     """
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    groups = simhash.near_duplicate_groups(rows, words=4, distance=4, id_col="_row")
-    first = groups.where("_row = component_id").select("_row").distinct()
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.near_duplicate_groups(rows, words=4, distance=4, id_col=row)
+    first = groups.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return rows.join(first, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
