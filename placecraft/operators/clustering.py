@@ -89,7 +89,7 @@ def district_vectors(features: DataFrame) -> DataFrame:
 
 
 def fit_district_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 20, tol: float = 1e-4):
-    """Fit K-Means on the district vectors; returns (model, assigned districts).
+    """Fit K-Means on the district vectors; returns (model, assigned districts), without districts (None, no rows).
 
     The vectors are range-partitioned and sorted by district, so the seeded
     initialisation sees the same rows in the same order every run, and
@@ -99,6 +99,8 @@ def fit_district_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_i
     ensure_checkpoint_dir(features.sparkSession)
     vectors = district_vectors(features)
     ordered = vectors.repartitionByRange("district").sortWithinPartitions("district").checkpoint(eager=True)
+    if ordered.isEmpty():
+        return None, ordered.select("district", F.lit(0).alias("prediction"), "features")
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
     model = km.fit(ordered)
     assigned = model.transform(ordered).select("district", F.col("prediction").cast("int").alias("prediction"), "features")

@@ -482,7 +482,8 @@ def rekey_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     # One pass writes two tables: <out>/table=ratings and <out>/table=set_aside.
     table = F.when(F.col("reason").isNull(), F.lit("ratings")).otherwise(F.lit("set_aside"))
     rows.withColumn("table", table).write.partitionBy("table").parquet(out)
-    return spark.read.schema(rows.schema).parquet(f"{out}/table=ratings").drop("reason")
+    written = spark.read.schema(rows.schema.add("table", "string")).parquet(out)
+    return written.where("table = 'ratings'").drop("reason", "table")
 
 
 def apply_listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
