@@ -1,4 +1,7 @@
-"""Every job stays in the JVM: no Python row or batch evaluation in any plan."""
+"""No job evaluates a Python function for its rows.
+
+Scoring of recommendations (``MapInArrow``) is the exception; plain texts of places are checkpointed before.
+"""
 
 import inspect
 
