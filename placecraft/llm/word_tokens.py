@@ -21,7 +21,7 @@ from placecraft.llm.buffers import joined, slices
 from placecraft.llm.tokens import encoding
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 END_OF_TEXT = b"<|endoftext|>"
 
 _ALNUM = np.zeros(256, bool)
@@ -46,7 +46,9 @@ def word_starts(raw: np.ndarray) -> np.ndarray:
 
 def _encoded(texts: pa.Array, ranks: str) -> pa.Array:
     raw, bounds = joined(texts)
-    starts = np.union1d(word_starts(raw), bounds) if len(raw) else np.zeros(1, np.int64)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[word_starts(raw)] = cut[bounds] = True
+    starts = np.flatnonzero(cut)
     data = pa.py_buffer(np.ascontiguousarray(raw))
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), data)
     words = words.dictionary_encode()
@@ -91,8 +93,11 @@ def decode(tokens: str, ranks: str) -> Column:
         sizes = np.concatenate(([0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False)))).astype(np.int64)
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         bounds = sizes[np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)]
-        data = b"" if found.buffers()[2] is None else found.buffers()[2].to_pybytes()
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), found.buffers()[2]])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+        return pc.if_else(lists.is_null(), pa.scalar(None, pa.string()), texts)
 
     return F.arrow_udf(looked_up, "string")(F.col(tokens))
