@@ -83,10 +83,19 @@ def survivors(listings: DataFrame) -> DataFrame:
     return dedupe_listings(normalize_listings(listings))
 
 
+def numbered_survivors(listings: DataFrame) -> DataFrame:
+    """``row_no``, ``place_id`` and ``copies`` of every surviving row; only keys are sorted and checkpointed."""
+    return assign_place_ids(survivor_keys(listings)).select("row_no", "place_id", "copies")
+
+
+def places_of(listings: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``numbered`` rows of ``listings`` cleaned and enriched; a caller reads only the columns that it uses."""
+    return enrich_places(normalize_listings(listings).join(numbered, "row_no"))
+
+
 def clean_places(listings: DataFrame) -> DataFrame:
-    """One cleaned, enriched, uniquely numbered row per place."""
-    unique = survivors(listings).drop("row_no", "copies")
-    return assign_place_ids(enrich_places(unique)).select(*PLACE_COLUMNS)
+    """One cleaned, enriched, uniquely numbered row per place; ``row_no`` must be unique."""
+    return places_of(listings, numbered_survivors(listings)).select(*PLACE_COLUMNS)
 
 
 def clean_places_unnumbered(listings: DataFrame) -> DataFrame:

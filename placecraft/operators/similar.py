@@ -9,6 +9,8 @@ earlier one rules out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def _best(df: DataFrame, keys: list[str], n: int, order: list[Column]) -> DataFr
     return df.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(n)).drop("_rank")
 
 
+def _scope(fields: list[str]) -> Column:
+    """A name for the values of ``fields``; a null value is left out, like a field that isn't given."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}) if fields else F.lit("{}")
+
+
 def similar_places(places: DataFrame, valid: DataFrame, n: int = 10) -> DataFrame:
     """Each place's ``n`` most similar places: common tags over all distinct tags of both.
 
@@ -87,12 +94,19 @@ def recommend_for_new_users(users: DataFrame, valid: DataFrame, places: DataFram
     order = [F.desc("ratings"), F.col("place_id").asc()]
     rated = _rated_places(places.select("place_id", "name", "type", "district", "grade"), valid)
     rated = rated.withColumn("_top", F.coalesce(F.col("grade") == "A", F.lit(False))).drop("grade").checkpoint()
-    near = _best(rated, ["district", "type", "_top"], n, order)
-    # A few places for each type and grade, whatever the size of the catalogue.
-    anywhere = _best(rated, ["type", "_top"], n, order)
+    # A place can only be listed if it is among the best of its grade, either everywhere or in the user's home
+    # district, and either of all types or of one the user prefers: any place before it there weighs as much.
+    scopes = [["district", "type"], ["district"], ["type"], []]
+    best = reduce(DataFrame.unionByName, [
+        _best(rated.where(F.forall(F.array(*s).cast("array<string>"), lambda x: x.isNotNull())), [*s, "_top"], n, order)
+        .withColumn("scope", _scope(s))
+        for s in scopes
+    ])
     profiles = fresh.select("profile", "home", "prefs").dropDuplicates(["profile"])
-    at_home = profiles.join(near, profiles["home"] == near["district"])
-    candidates = at_home.unionByName(profiles.crossJoin(anywhere)).dropDuplicates(["profile", "place_id"])
+    asked = profiles.withColumn("district", F.explode(F.array_distinct(F.array("home", F.lit(None)))))
+    asked = asked.withColumn("type", F.explode(F.array_append("prefs", F.lit(None).cast("string"))))
+    asked = asked.select("profile", "home", "prefs", _scope(["district", "type"]).alias("scope"))
+    candidates = asked.join(best, "scope").dropDuplicates(["profile", "place_id"])
     weight = (
         F.lit(1)
         + F.when(F.array_contains("prefs", F.col("type")), F.lit(3)).otherwise(F.lit(0))

@@ -48,8 +48,8 @@ def write_clean_places(listings: DataFrame, out: str) -> dict:
     an observation on the survivor rows.
     """
     obs = Observation("catalogue_counts")
-    numbered = cat.assign_place_ids(cat.enrich_places(cat.survivors(listings).drop("row_no")))
-    observed = numbered.observe(obs, F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("clean_rows"))
+    places = cat.places_of(listings, cat.numbered_survivors(listings))
+    observed = places.observe(obs, F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("clean_rows"))
     observed.select(*cat.PLACE_COLUMNS).write.mode("errorifexists").parquet(out)
     counts = {k: int(v or 0) for k, v in obs.get.items()}
     log.info("catalogue: %(raw_rows)d raw rows, %(clean_rows)d cleaned places", counts)
