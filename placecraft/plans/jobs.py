@@ -448,6 +448,22 @@ def similar_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar(cleaned(spark, base_dir), valid(spark, base_dir))
 
 
+def co_rated_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each place's ten places most liked by the same users."""
+    from placecraft.operators.corating import co_rated_places as co_rated
+
+    return co_rated(valid(spark, base_dir))
+
+
+def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who rated in each span of months and those who came back, from a stored monthly summary."""
+    from placecraft.operators.retention import STEPS, monthly_steps, retention
+
+    out = fresh_dir(spark, "rater-months")
+    monthly_steps(checked(spark, base_dir)).write.parquet(out)
+    return retention(spark.read.schema(STEPS).parquet(out))
+
+
 def recommend_for_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten places for every user who has rated nothing yet, by preference, district and popularity."""
     from placecraft.operators.similar import recommend_for_new_users as recommend
