@@ -134,14 +134,14 @@ def place_tag_rows(places: DataFrame) -> DataFrame:
 _SQL_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
-def _sql_strip(expr: str) -> str:
+def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
 
 
 def city_sql(address: str) -> str:
     """SQL expression for the city of an (already space-trimmed) address."""
-    parts = f"list_filter(list_transform(string_split({address}, ','), lambda p: {_sql_strip('p')}), lambda p: p <> '')"
-    bare = _sql_strip(f"regexp_replace(({parts})[-1], '{_SQL_WS}*\\p{{Nd}}+{_SQL_WS}*$', '')")
+    parts = f"list_filter(list_transform(string_split({address}, ','), lambda p: {strip_sql('p')}), lambda p: p <> '')"
+    bare = strip_sql(f"regexp_replace(({parts})[-1], '{_SQL_WS}*\\p{{Nd}}+{_SQL_WS}*$', '')")
     title = (
         f"array_to_string(list_transform(regexp_extract_all({bare}, '\\p{{L}}+|\\P{{L}}+'), "
         "lambda t: CASE WHEN regexp_matches(t, '^\\p{L}') THEN upper(substring(t, 1, 1)) || lower(substring(t, 2)) ELSE t END), '')"
@@ -160,7 +160,7 @@ def tags_sql(name: str, place_type: str) -> str:
     ]
     slug = (
         f"CASE WHEN {place_type} IS NULL OR {place_type} = '' THEN 'unknown' "
-        f"ELSE replace(replace({_sql_strip(f'lower({place_type})')}, ' ', '-'), '&', 'and') END"
+        f"ELSE replace(replace({strip_sql(f'lower({place_type})')}, ' ', '-'), '&', 'and') END"
     )
     return f"list_sort(list_distinct(list_filter([{', '.join(rules)}, {slug}], lambda x: x IS NOT NULL)))"
 

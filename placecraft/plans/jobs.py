@@ -71,6 +71,15 @@ def listing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.listing_counts(listings(spark, base_dir))
 
 
+def audit_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fault of every raw catalogue row, written to a table of its own."""
+    from placecraft.operators.audit import audit_listings as faults
+
+    out = fresh_dir(spark, "listing-faults")
+    faults(listings(spark, base_dir)).write.parquet(out)
+    return spark.read.schema("row_no long, fault string").parquet(out)
+
+
 def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the catalogue, write the places table, print the raw and cleaned row counts, return the table."""
     from placecraft.plans.pipelines import write_clean_places
