@@ -473,6 +473,29 @@ def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention(spark.read.schema(STEPS).parquet(out))
 
 
+def rating_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places whose mean rating changed lastingly, with the moment and both means."""
+    from placecraft.operators.shifts import rating_shifts as shifts
+
+    return shifts(checked(spark, base_dir))
+
+
+def trusted_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every rater by agreement with others; the places' levels by these weights are written."""
+    from placecraft.operators.trust import trusted_raters as trusted
+
+    return trusted(valid(spark, base_dir), fresh_dir(spark, "trusted-raters"))
+
+
+def delivery_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long ratings take to arrive, per day, month and overall, from stored daily summaries."""
+    from placecraft.operators.delays import SUMMARY_FIELDS, daily_delays, delay_quantiles
+
+    out = fresh_dir(spark, "delivery-delays")
+    daily_delays(ratings(spark, base_dir)).write.parquet(out)
+    return delay_quantiles(spark.read.schema(SUMMARY_FIELDS).parquet(out))
+
+
 def recommend_for_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten places for every user who has rated nothing yet, by preference, district and popularity."""
     from placecraft.operators.similar import recommend_for_new_users as recommend
