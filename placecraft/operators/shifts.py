@@ -25,8 +25,8 @@ def rating_shifts(checked: DataFrame, at_least: int = 10, errors_apart: float =
     Valid ratings are multiples of a half, so their sums are exact in doubles.
     """
     hour = F.floor(F.unix_micros("rated_at") / F.lit(_HOUR_US)).alias("hour")
-    rows = checked.where(F.col("rated_at").isNotNull()).select("*", hour)
-    # One shuffle serves the removal of copies, the sums and the order inside an hour.
+    # One shuffle serves the removal of copies, all sums and the order inside an hour.
+    rows = checked.select("*", hour).where(F.col("hour").isNotNull())
     rows = rows.repartition("place_id", "hour").dropDuplicates()
     rating = F.col("rating")
     moments = rows.groupBy("place_id", "hour", "rated_at").agg(
