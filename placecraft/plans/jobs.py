@@ -590,6 +590,16 @@ def daily_place_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def live_rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating sessions that a stream reports as soon as they are certainly over."""
+    from placecraft.streaming.live_sessions import live_rating_sessions as live
+
+    run = fresh_dir(spark, "live-sessions")
+    return live(
+        spark, _table_pattern(base_dir, "ratings"), f"{run}/out", f"{run}/checkpoint", max_files_per_trigger=FILES_PER_BATCH
+    )
+
+
 def export_places_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned places written as CSV and read back unchanged."""
     from placecraft.plans.pipelines import export_places_csv as export

@@ -23,7 +23,7 @@ def folder(spark, sf001, tmp_path_factory, request):
         (jobs.train_als, "ratings"), (jobs.recommend_top_n, "ratings"), (jobs.recommend_places, "ratings"),
         (jobs.rekey_ratings, "ratings listings"), (jobs.cluster_districts, "listings"), (jobs.match_places, "listings"),
         (jobs.ratings_with_place_version, "ratings"), (jobs.rating_shifts, "ratings"), (jobs.trusted_raters, "ratings"),
-        (jobs.delivery_delay_quantiles, "ratings"),
+        (jobs.delivery_delay_quantiles, "ratings"), (jobs.live_rating_sessions, "ratings"),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
