@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from placecraft.operators.matching import match_places
+from placecraft.operators.matching import _rare_runs, match_places
 from placecraft.plans import jobs
 
 
@@ -79,3 +79,13 @@ def test_catalogue(spark, sf001, odd):
         places = [(p.place_id, p.name, p.address) for p in jobs.cleaned(spark, folder).collect()]
         got = jobs.match_places(spark, folder).collect()
         assert len(got) == len(places) and dict(map(tuple, got)) == all_pairs(places, 2)
+
+
+def test_rare_runs_are_found_without_a_shuffle(spark, capsys):
+    rows = [(k, "", f"harbour view hotel {k}\x01galle road") for k in range(20)]
+    texts = spark.createDataFrame(rows, "id int, digits string, whole string")
+    found, few = _rare_runs(texts, 4, 2)
+    capsys.readouterr()
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert found.groupBy("id").count().where("count = 9").count() == 20 and few.isEmpty()
