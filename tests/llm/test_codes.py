@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from placecraft.llm import collocations, queries, vector_codes, word_tokens
 
@@ -108,6 +109,19 @@ def plain_collocations(rows, max_words, min_count, top, covered):
     return sorted(out)
 
 
+def test_every_block_of_words_has_a_file_of_its_own(spark, monkeypatch):
+    tables = []
+    saved = collocations._saved
+    monkeypatch.setattr(collocations, "_saved", lambda *a, **k: tables.append(saved(*a, **k)) or tables[-1])
+    rows = [(f"l{k % 5}", "one two three " * 20) for k in range(20)]
+    collocations.phrase_counts(spark.createDataFrame(rows, "lang string, text string").coalesce(1))
+    blocks = [t for t in tables if "block" in t.columns and {"positions", "numbers"} & set(t.columns)]
+    assert len(blocks) == 2
+    for table in blocks:
+        files = table.groupBy(F.input_file_name()).count().collect()
+        assert len(files) >= 5 and all(f["count"] == 1 for f in files)
+
+
 @pytest.mark.parametrize("max_words,top", [(2, 1000), (3, 25), (5, 1000)])
 def test_collocations_equal_the_plain_version(spark, max_words, top):
     draw = random.Random(max_words)
