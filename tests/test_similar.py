@@ -95,3 +95,11 @@ def test_tuning_picks_the_smallest_error_and_saves_a_model(spark, sf001, scratch
     assert {(r.train_rows, r.test_rows) for r in rows} == {(sum(map(len, by_user.values())) - held, held)}
     assert all(0 < r.scored_rows <= held for r in rows)
     assert ALSModel.load(f"{scratch}/tuned/model").rank == next(r.rank for r in rows if r.best)
+
+
+def test_tuning_drops_shuffled_factors_while_it_fits(spark, sf001, scratch, monkeypatch):
+    kept_every, fit = [], rc.ALS.fit
+    monkeypatch.setattr(rc.ALS, "fit", lambda als, rows: kept_every.append(als.getCheckpointInterval()) or fit(als, rows))
+    rc.tune_recommender(jobs.valid(spark, sf001), f"{scratch}/tuned", ranks=(2,), regularisations=(0.1,))
+    assert len(kept_every) == 2
+    assert all(k <= 3 and (rc.MAX_ITER - 1) % k == 0 for k in kept_every)
