@@ -50,3 +50,17 @@ def test_sessions_match_brute_force(spark):
         for r in rt.rating_sessions(valid).collect()
     }
     assert got == _brute(rows, gap)
+
+
+def _made_up_ratings(spark, n):
+    at = "timestamp_seconds(1770000000 + id * 600)"
+    return spark.range(n).selectExpr(
+        "id % 7 AS user_id", "id % 11 AS place_id", "3.0D AS rating", f"{at} AS rated_at", f"{at} AS received_at"
+    )
+
+
+def test_more_ratings_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rt, "ROWS_PER_TASK", 10)
+    valid = rt.valid_ratings(_made_up_ratings(spark, 500))
+    assert valid.rdd.getNumPartitions() == 50
+    assert valid.count() == 500
