@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placecraft.operators.ratings import dealt_by
+
 _HOUR_US = 3_600_000_000
 
 
@@ -27,7 +29,7 @@ def rating_shifts(checked: DataFrame, at_least: int = 10, errors_apart: float =
     hour = F.floor(F.unix_micros("rated_at") / F.lit(_HOUR_US)).alias("hour")
     # One shuffle serves the removal of copies, all sums and the order inside an hour.
     rows = checked.select("*", hour).where(F.col("hour").isNotNull())
-    rows = rows.repartition("place_id", "hour").dropDuplicates()
+    rows = dealt_by(rows, ["place_id", "hour"], checked.count()).dropDuplicates()
     rating = F.col("rating")
     moments = rows.groupBy("place_id", "hour", "rated_at").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum(rating).alias("s"), F.sum(rating * rating).alias("q")

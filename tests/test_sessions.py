@@ -64,3 +64,11 @@ def test_more_ratings_are_dealt_to_more_tasks(spark, monkeypatch):
     valid = rt.valid_ratings(_made_up_ratings(spark, 500))
     assert valid.rdd.getNumPartitions() == 50
     assert valid.count() == 500
+
+
+def test_shifts_deal_more_ratings_to_more_tasks(spark, monkeypatch, capsys):
+    from placecraft.operators.shifts import rating_shifts
+
+    monkeypatch.setattr(rt, "ROWS_PER_TASK", 10)
+    rating_shifts(_made_up_ratings(spark, 500)).explain()
+    assert ", 50), REPARTITION_BY_NUM" in capsys.readouterr().out
