@@ -59,6 +59,13 @@ def _made_up_ratings(spark, n):
     )
 
 
+def test_sessions_shuffle_the_ratings_once(spark, capsys):
+    rt.rating_sessions(rt.valid_ratings(_made_up_ratings(spark, 500)), n_rows=500).explain()
+    plan = capsys.readouterr().out
+    # The ratings by pair, then their summaries by bucket and by user.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_more_ratings_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(rt, "ROWS_PER_TASK", 10)
     valid = rt.valid_ratings(_made_up_ratings(spark, 500))
