@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placecraft.operators.delays import daily_delays, delay_quantiles, delays_by
 from placecraft.operators.shifts import rating_shifts
-from placecraft.operators.trust import read_levels, trusted_raters
+from placecraft.operators.trust import kept_by, place_levels, rater_weights, read_levels, trusted_raters
 from placecraft.sources.tables import RATINGS
 
 START = datetime.datetime(2026, 3, 1)
@@ -111,3 +111,18 @@ def test_delays_keep_their_ranks(spark):
             assert sum(d >= value for d in delays) >= (1 - q - 0.005) * len(delays)
     weeks = delays_by(days, "week", F.trunc("day", "week"))
     assert weeks.agg(F.sum("rows")).first()[0] == len(rows) - 1
+
+
+def test_turns_move_sums_only(spark):
+    turns = spark.newSession()
+    turns.conf.set("spark.sql.shuffle.partitions", 4)
+    turns.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    scores = turns.range(500).select((F.col("id") % 20).alias("user_id"), (F.col("id") % 31).alias("place_id"), F.lit(3.0).alias("score"))
+    by_user, by_place = kept_by(scores, "user_id", 4), kept_by(scores, "place_id", 4)
+    counts = by_user.groupBy("user_id").agg(F.count("place_id").alias("places"))
+    levels = place_levels(by_user, counts.withColumn("weight", F.lit(1.0)))
+    plan = rater_weights(by_place, levels, counts)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
+    assert len(moved) == 2  # the sums of places, then those of users
+    by_user.unpersist()
+    by_place.unpersist()
