@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placecraft.operators.ratings import dealt_by
+
 #: Likes up to which all pairs of a user's places are counted at once.
 FEW_LIKES = 100
 #: Likes of one user that a task joins with the user's others.
@@ -31,14 +33,17 @@ def _closeness(common: Column, others: Column) -> Column:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    turned = pairs.select(
-        F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"), "common"
-    )
-    return pairs.select("a", "b", "n_a", "n_b", "common").unionByName(turned)
+    return pairs.select("a", "b", "common").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "common"))
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
+def counted_pairs(lists: DataFrame, at_least: int, n_pairs: int) -> DataFrame:
+    """(a, b, common) of the pairs in ``lists``, about ``n_pairs``, that occur ``at_least`` times.
+
+    A list has a place ``a`` and ``others`` that one user likes too.  It is
+    much smaller than its pairs, which are formed only where they are counted.
+    """
+    pairs = dealt_by(lists, ["a"], n_pairs).select("a", F.explode("others").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= F.lit(at_least))
 
 
 def co_rated_places(
@@ -58,6 +63,8 @@ def co_rated_places(
     """
     liked = likes(valid).checkpoint()
     degrees = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("likes")).where("likes > 1")
+    # Most pairs of busy users are left out below; each of their likes counts for as many as others have at most.
+    n_pairs = (degrees.agg(F.sum(F.col("likes") * F.least("likes", F.lit(few_likes)))).first()[0] or 0) // 2
     busy = F.col("likes") > F.lit(few_likes)
     dealt = liked.join(degrees, "user_id")
     sizes = dealt.groupBy("place_id").agg(F.count_if(busy).alias("from_busy"), F.count_if(~busy).alias("from_others"))
@@ -65,14 +72,17 @@ def co_rated_places(
     totals = liked.groupBy("place_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_common))
     rows = dealt.join(totals.join(sizes, "place_id"), "place_id").checkpoint()
 
-    few = rows.where(~busy).select("user_id", "place_id", "n")
-    left = few.select("user_id", F.col("place_id").alias("a"), F.col("n").alias("n_a"))
-    right = few.select("user_id", F.col("place_id").alias("b"), F.col("n").alias("n_b"))
-    counted = _counted(left.join(right, "user_id").where("a < b")).checkpoint()
+    # In each pair, a is the place that fewer users like, so that no popular place gathers long lists.
+    liked_by_one = F.sort_array(F.collect_list(F.struct("n", "place_id")))
+    few = rows.where(~busy).groupBy("user_id").agg(liked_by_one.alias("l")).where(F.size("l") > 1)
+    few = few.select(F.posexplode("l.place_id").alias("i", "a"), F.col("l.place_id").alias("ids")).select(
+        "a", F.slice("ids", F.col("i") + 2, F.size("ids")).alias("others")
+    ).where(F.size("others") > 0)
 
+    sizes = totals.select(F.col("place_id").alias("b"), F.col("n").alias("n_b"))
     closeness = _closeness(F.col("common"), F.col("n_b"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("closeness")))
-    reached = _both_ways(counted.where(F.col("common") >= F.lit(min_common))).withColumn("closeness", closeness)
+    reached = _both_ways(counted_pairs(few, min_common, n_pairs)).join(sizes, "b").withColumn("closeness", closeness)
     reached = reached.withColumn("rank", rank).where(F.col("rank") <= F.lit(n)).where(F.col("rank") == F.lit(n))
     reached = reached.select(F.col("a").alias("place_id"), F.col("closeness").alias("reached"))
 
@@ -87,17 +97,16 @@ def co_rated_places(
     could_be_listed = (_closeness(at_most, F.col("y.n")) >= F.col("x.reached")) | (
         _closeness(at_most, F.col("x.n")) >= F.col("y.reached")
     )
-    met = left.join(right, ["user_id", "piece"]).where((F.col("x.place_id") < F.col("y.place_id")) & could_be_listed)
-    met = met.select(
-        F.col("x.place_id").alias("a"), F.col("y.place_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")
-    )
+    less_liked = F.struct("x.n", "x.place_id") < F.struct("y.n", "y.place_id")
+    met = left.join(right, ["user_id", "piece"]).where(less_liked & could_be_listed)
+    met = met.groupBy("user_id", "piece", F.col("x.place_id").alias("a")).agg(F.collect_list("y.place_id").alias("others"))
 
-    pairs = counted.unionByName(_counted(met)).groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    pairs = _both_ways(pairs.where(F.col("common") >= F.lit(min_common))).withColumn("closeness", closeness)
+    pairs = _both_ways(counted_pairs(few.unionByName(met.select("a", "others")), min_common, n_pairs))
+    pairs = pairs.join(sizes, "b").withColumn("closeness", closeness)
     order = [F.desc("closeness"), F.desc("common"), F.col("b").asc()]
     position = F.row_number().over(Window.partitionBy("a").orderBy(*order))
     listed = pairs.withColumn("position", position).where(F.col("position") <= F.lit(n))
-    return listed.select(
+    return listed.join(totals.select(F.col("place_id").alias("a"), F.col("n").alias("n_a")), "a").select(
         F.col("a").alias("place_id"),
         "position",
         F.col("b").alias("other_place_id"),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from placecraft.operators.corating import co_rated_places
+from placecraft.operators.corating import co_rated_places, counted_pairs
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,10 @@ def test_lists_equal_brute_force(spark, made_up_ratings, few_likes, piece_likes,
 
 def test_no_ratings_give_no_lists(spark):
     assert co_rated_places(spark.createDataFrame([], "user_id long, place_id long, rating double")).count() == 0
+
+
+def test_lists_move_instead_of_their_pairs(spark):
+    lists = spark.createDataFrame([(1, [2, 3]), (1, [3]), (2, [3, 4]), (1, [3, 4])], "a long, others array<long>")
+    counted = counted_pairs(lists, 2, 7)
+    assert sorted(map(tuple, counted.collect())) == [(1, 3, 3)]
+    assert counted._jdf.queryExecution().executedPlan().toString().split("== Initial")[0].count("Exchange") == 1
