@@ -6,7 +6,9 @@ Scoring of recommendations (``MapInArrow``) is the exception; plain texts of pla
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from placecraft.operators.ratings import affinity_weights
 from placecraft.plans import jobs
 
 HELPERS = {"listings", "cleaned", "unnumbered", "ratings", "users", "checked", "valid", "fitted"}
@@ -21,3 +23,22 @@ def test_no_python_evaluation(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def first_plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_pairs_are_not_sorted_to_weigh_them(unbroadcast):
+    pairs = unbroadcast.range(9).select(F.col("id").alias("user_id"), F.col("id").alias("place_id"))
+    users = unbroadcast.range(9).selectExpr("id AS user_id", "'East' AS home_district", "'Bar|Spa' AS preferred_types")
+    places = unbroadcast.range(9).selectExpr("id AS place_id", "'Bar' AS type", "'East' AS district", "'A' AS grade")
+    plan = first_plan(affinity_weights(pairs, users, places))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
