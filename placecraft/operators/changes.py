@@ -211,7 +211,8 @@ def rekey_ratings(valid: DataFrame, places: DataFrame, merged: DataFrame) -> Dat
         F.col("o.place_id").cast("long").alias("_old"), F.col("n.place_id").cast("long").alias("_new")
     )
     reason = F.when(F.col("_old").isNull(), F.lit("unknown_place")).when(F.col("_new").isNull(), F.lit("removed_place"))
-    joined = valid.join(ids, valid["place_id"] == ids["_old"], "left")
+    # The ids are hashed, so that no task has to sort its ratings, which may be mostly of one place.
+    joined = valid.join(ids.hint("shuffle_hash"), valid["place_id"] == ids["_old"], "left")
     return joined.select(
         "user_id", F.coalesce("_new", "place_id").alias("place_id"), "rating", "rated_at", "received_at",
         reason.alias("reason"),

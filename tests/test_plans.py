@@ -8,6 +8,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from placecraft.operators.changes import rekey_ratings
 from placecraft.operators.ratings import affinity_weights
 from placecraft.plans import jobs
 
@@ -42,3 +43,9 @@ def test_pairs_are_not_sorted_to_weigh_them(unbroadcast):
     places = unbroadcast.range(9).selectExpr("id AS place_id", "'Bar' AS type", "'East' AS district", "'A' AS grade")
     plan = first_plan(affinity_weights(pairs, users, places))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_ratings_are_not_sorted_to_rekey_them(unbroadcast):
+    ratings = unbroadcast.range(9).selectExpr("id AS user_id", "id AS place_id", "4D AS rating", "now() AS rated_at", "now() AS received_at")
+    places = unbroadcast.range(9).selectExpr("id AS place_id", "'Inn' AS name", "string(id) AS address")
+    assert "ShuffledHashJoin [place_id" in first_plan(rekey_ratings(ratings, places, places))
