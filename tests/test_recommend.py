@@ -91,3 +91,9 @@ def test_places_that_tie_exactly_go_by_id(spark, sf01):
         # Different vectors may be rounded either way, but no clearly better place is missing.
         scores = np.sort(np.repeat(vectors @ users[user], sizes))[::-1][: len(got)]
         assert np.allclose([np.dot(group_of[i], users[user]) for i in got], scores, atol=1e-4)
+
+
+def test_factors_go_to_half_as_many_blocks_as_tasks(spark):
+    # Each block that needs a factor gets a copy in every half step.
+    fit = rc._als(spark, 10, 10, 0.1, 42, None)
+    assert fit.getNumUserBlocks() == fit.getNumItemBlocks() == spark.sparkContext.defaultParallelism // 2
