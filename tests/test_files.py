@@ -1,10 +1,12 @@
 """CSV and JSON sinks: lossless round trips and errors for missing artefacts."""
 
+import os
+
 import pytest
 from pyspark.sql.utils import AnalysisException
 
 from placecraft.plans.pipelines import PLACES_SCHEMA, RECOMMENDATION_RECORD, answer_lookups, write_and_read_records
-from placecraft.sources.files import read_csv, write_csv
+from placecraft.sources.files import read_csv, read_records, write_csv, write_records
 
 # Made-up values for the test: quotes, commas, line breaks, tabs, padding, scripts.
 NASTY = [
@@ -88,3 +90,13 @@ def test_delivered_rows_are_numbered_in_delivery_order(spark, scratch):
             out.write(header + "".join(f"Restaurants,{number}-{i},Road,A,Galle,,\n" for i in range(rows)))
     got = read_listings_csv(spark, f"{scratch}/delivered").orderBy("row_no").select("name").collect()
     assert [r.name for r in got] == [f"{n}-{i}" for n, rows in ((1, 3), (2, 500), (3, 40)) for i in range(rows)]
+
+
+def test_records_take_little_room_and_read_back(spark, scratch):
+    # Made-up records whose values repeat, as those of recommendation lists do.
+    rows = spark.range(5000).selectExpr("id", "concat('A place by the sea, number ', id % 7) AS name", "CAST(NULL AS STRING) AS city")
+    write_records(rows.coalesce(1), f"{scratch}/records")
+    text = sum(len(line) + 1 for line in rows.toJSON().collect())
+    files = [f for f in os.listdir(f"{scratch}/records") if f.startswith("part-")]
+    assert sum(os.path.getsize(f"{scratch}/records/{f}") for f in files) < text / 5
+    assert sorted(read_records(spark, f"{scratch}/records", rows.schema).collect()) == sorted(rows.collect())

@@ -97,3 +97,29 @@ def test_factors_go_to_half_as_many_blocks_as_tasks(spark):
     # Each block that needs a factor gets a copy in every half step.
     fit = rc._als(spark, 10, 10, 0.1, 42, None)
     assert fit.getNumUserBlocks() == fit.getNumItemBlocks() == spark.sparkContext.defaultParallelism // 2
+
+
+def test_lists_are_scored_without_moving_users(spark, sf001):
+    model = rc.train_als(jobs.valid(spark, sf001))
+    plan = rc.recommend_top_n(model, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_records_do_not_depend_on_how_details_are_joined(spark, sf001, monkeypatch):
+    model = rc.train_als(jobs.valid(spark, sf001))
+    places = jobs.cleaned(spark, sf001)
+
+    def records(head):
+        nested = rc.nest_model_recommendations(rc.recommend_top_n(model, 10, head=head), places)
+        plan = nested._jdf.queryExecution().executedPlan().toString()
+        rows = nested.orderBy("user_id").collect()
+        return [(r.user_id, [e[:6] for e in r.recs]) for r in rows], [e.pred_rating for r in rows for e in r.recs], plan
+
+    shared, scores, plan = records(rc.HEAD_PLACES)
+    # Users are brought together once, before their rows carry details.
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(user_id")
+    monkeypatch.setattr(rc, "SHARED_PLACES", 0)
+    for head in (rc.HEAD_PLACES, 40):
+        joined, joined_scores, _ = records(head)
+        assert shared and joined == shared and np.allclose(joined_scores, scores, atol=1e-5)
